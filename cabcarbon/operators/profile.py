@@ -167,3 +167,46 @@ def approx_distinct_trips(
     )
     est = raw.groupBy("cab_color").agg(F.approx_count_distinct(key, relative_sd).alias("distinct_trips_estimate"))
     return per_fleet(raw.sparkSession, est, fleets, defaults={"distinct_trips_estimate": F.lit(0).cast("long")})
+
+
+def trip_funnel(
+    raw: DataFrame,
+    factors: DataFrame,
+    fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
+    period: Period = DEFAULT_PERIOD,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """One row counting every stage over all fleets.
+
+    ``raw_rows, distinct_rows, clean_rows, enriched_rows, fleet_months,
+    total_co2_kg`` -- computed from one grouping of the raw trips: each
+    distinct trip carries its fleet's exact factors (a small broadcast array)
+    and adds its rounded CO2 under each of them when it is clean and in the
+    period.
+    """
+    from cabcarbon.operators.enrichment import trip_co2_kgs
+    from cabcarbon.operators.factors import exact_factor_lookup
+    from cabcarbon.operators.joins import join_dimension
+    from cabcarbon.functions.numeric import KG_DECIMAL, exact_kg
+
+    groups = trip_groups(raw.select(*FLEET_TRIP_KEY))
+    per_fleet_factors = exact_factor_lookup(factors, fleets).groupBy("cab_color").agg(
+        F.collect_list("co2_grams_per_mile").alias("gpm")
+    )
+    flagged = join_dimension(groups, per_fleet_factors, ["cab_color"], "left")
+    enriched = is_valid(rules) & F.coalesce(in_period(period), F.lit(False)) & F.col("gpm").isNotNull()
+    miles = F.col("trip_distance")
+    kg = F.aggregate(
+        F.transform("gpm", lambda f: exact_kg(trip_co2_kgs(miles, f))),
+        F.lit(0).cast(KG_DECIMAL),
+        lambda acc, x: (acc + x).cast(KG_DECIMAL),
+    )
+    month = F.struct(F.col("cab_color"), pickup_month(F.col("pickup_datetime")))
+    return flagged.agg(
+        F.sum("copies").cast("long").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(is_valid(rules)).alias("clean_rows"),
+        F.coalesce(F.sum(F.when(enriched, F.size("gpm"))), F.lit(0)).cast("long").alias("enriched_rows"),
+        F.count_distinct(F.when(enriched, month)).alias("fleet_months"),
+        F.coalesce(F.sum(F.when(enriched, kg)).cast("double"), F.lit(0.0)).alias("total_co2_kg"),
+    )

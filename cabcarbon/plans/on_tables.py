@@ -13,10 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.config import Period
+from cabcarbon.config import DEFAULT_FLEETS, Period
 from cabcarbon.operators import cleaning, enrichment, factors, profile, quality, reports
+from cabcarbon.plans import best_stage, maintenance, stages
+from cabcarbon.plans.workspace import run_dir
 from cabcarbon.sources.factors import load_emission_factors as parse_factor_table
-from cabcarbon.sources.tables import read_factor_table, read_raw_trips
+from cabcarbon.sources.tables import TRIP_LAYOUTS, read_factor_table, read_layouts, read_raw_trips, table_path
 
 # --------------------------------------------------------------------- inputs
 
@@ -227,3 +229,109 @@ def monthly_co2_by_fleet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_reconciliation(_enriched(spark, data_dir))
 
+
+
+# ------------------------------------------------------ jobs that store tables
+
+
+def _warehouse(spark: SparkSession, name: str) -> stages.Warehouse:
+    return stages.Warehouse(run_dir(spark, name))
+
+
+def _loaded(spark: SparkSession, data_dir: str, name: str) -> stages.Warehouse:
+    warehouse = _warehouse(spark, name)
+    stages.load(spark, read_layouts(spark, data_dir), read_factor_table(spark, data_dir), warehouse)
+    return warehouse
+
+
+def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw trip table and the lookup (full refresh); return the stored raw trips."""
+    warehouse = _warehouse(spark, "load")
+    result = stages.load(spark, read_layouts(spark, data_dir), read_factor_table(spark, data_dir), warehouse)
+    return result.raw
+
+
+def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, then store the clean trip table; return the stored clean trips."""
+    warehouse = _loaded(spark, data_dir, "clean")
+    return stages.clean(spark, warehouse).clean
+
+
+def check_trip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five checks run on the stored clean trip table."""
+    warehouse = _loaded(spark, data_dir, "checks")
+    return stages.clean(spark, warehouse).checks
+
+
+def _cleaned(spark: SparkSession, data_dir: str, name: str) -> stages.Warehouse:
+    warehouse = _loaded(spark, data_dir, name)
+    stages.clean(spark, warehouse)
+    return warehouse
+
+
+def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched table (exact factor), partitioned by fleet and month; return it."""
+    warehouse = _cleaned(spark, data_dir, "enrich")
+    return stages.enrich(spark, warehouse).enriched
+
+
+def enrich_trips_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pattern-enriched table; return it."""
+    warehouse = _cleaned(spark, data_dir, "enrich-pattern")
+    return stages.enrich_pattern(spark, warehouse).enriched
+
+
+def write_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six report CSV files from the enriched trips; ``report_file, data_rows``."""
+    folder = run_dir(spark, "reports")
+    return stages.report(spark, _enriched(spark, data_dir), folder)
+
+
+def emissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Produce the six reports from the stored enriched table and write them as files."""
+    warehouse = _cleaned(spark, data_dir, "emissions-report")
+    enriched = stages.enrich(spark, warehouse).enriched
+    return stages.report(spark, enriched, warehouse.reports)
+
+
+def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run load, clean, enrich and report in a row; the report files written."""
+    return emissions_report(spark, data_dir)
+
+
+def rebuild_enriched_month(
+    spark: SparkSession, data_dir: str, fleet: str = "yellow", year: int = 2020, month: int = 4
+) -> DataFrame:
+    """Store the enriched table, then rebuild one fleet-month of it; that month's stored rows."""
+    warehouse = _cleaned(spark, data_dir, "rebuild")
+    stages.enrich(spark, warehouse)
+    spec = {f.name: f for f in DEFAULT_FLEETS}[fleet]
+    return maintenance.rebuild_enriched_month(
+        warehouse.read_clean(spark), warehouse.read_factors(spark), warehouse.enriched, spec, year, month
+    )
+
+
+def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich year by year with a ledger of finished fleet-months, resuming until done."""
+    warehouse = _cleaned(spark, data_dir, "resume")
+    ledger = f"{warehouse.root}/enrich_ledger"
+    clean, lookup = warehouse.read_clean(spark), warehouse.read_factors(spark)
+    # Two steps: a first call that stops after three years, then the resume.
+    maintenance.resumable_enrich(clean, lookup, warehouse.enriched, ledger, max_years=3)
+    return maintenance.resumable_enrich(clean, lookup, warehouse.enriched, ledger)
+
+
+def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trip files of the folder incrementally (a second run finds nothing new)."""
+    root = run_dir(spark, "incremental")
+    sources = [(fleet, table_path(data_dir, name)) for name, fleet in TRIP_LAYOUTS]
+    maintenance.incremental_load(spark, sources[:1], f"{root}/raw_trips", f"{root}/load_ledger")
+    return maintenance.incremental_load(spark, sources, f"{root}/raw_trips", f"{root}/load_ledger")
+
+
+def best_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked bucket reports from each fleet's most advanced stored stage."""
+    warehouse = _cleaned(spark, data_dir, "best-stage")
+    stages.enrich(spark, warehouse)
+    trips = best_stage.best_stage_trips(spark, [warehouse.enriched_table(spark), warehouse.read_clean(spark)])
+    return reports.rank_buckets(reports.all_bucket_reports(trips))

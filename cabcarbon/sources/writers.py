@@ -86,23 +86,26 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence[Column]) -> int:
-    """Write ``df`` as one headed CSV file ``folder/file_name``, rows in ``order``.
+def _ntz_text(col: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``, with microseconds only when it has some."""
+    whole = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+    micros = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.when(F.date_format(col, "SSSSSS") == "000000", whole).otherwise(micros)
+
+
+def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence[Column], columns: Sequence[str]) -> int:
+    """Write ``columns`` of ``df`` as one headed CSV file ``folder/file_name``, rows in ``order``.
 
     Spark writes a folder of part files; the report is staged in a folder of
     its own, its one part file is moved to the final name (replacing an older
-    file whole) and the staging folder is removed.  Returns the data rows.
+    file whole) and the staging folder is removed.  Reports are small
+    aggregates, so one task writes each.  Returns the data rows written.
     """
     spark = df.sparkSession
+    types = dict(df.dtypes)
+    out = [_ntz_text(F.col(c)).alias(c) if types[c] == "timestamp_ntz" else F.col(c) for c in columns]
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
-    (
-        df.coalesce(1)
-        .sortWithinPartitions(*order)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(staging)
-    )
+    df.coalesce(1).sortWithinPartitions(*order).select(*out).write.option("header", True).csv(staging)
     fs, staged = _hadoop_fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -114,3 +117,26 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
         raise RuntimeError(f"could not move the report to {folder}/{file_name}")
     fs.delete(staged, True)
     return spark.read.option("header", True).csv(f"{folder}/{file_name}").count()
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
+    """Files under ``path`` (a file, a folder searched recursively, or a glob) ending in ``suffix``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    statuses = fs.globStatus(hpath) or []
+    found: list[str] = []
+    for status in statuses:
+        if status.isFile():
+            if status.getPath().getName().endswith(suffix):
+                found.append(status.getPath().toString())
+            continue
+        files = fs.listFiles(status.getPath(), True)
+        while files.hasNext():
+            f = files.next().getPath()
+            if f.getName().endswith(suffix) and not f.getName().startswith(("_", ".")):
+                found.append(f.toString())
+    return sorted(found)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
