@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_RULES, FleetSpec
-from cabcarbon.operators.fleets import fleet_frame
 
 
 def exact_factor_lookup(
@@ -27,14 +26,35 @@ def exact_factor_lookup(
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
     fallback: float = DEFAULT_RULES.exact_fallback_gpm,
 ) -> DataFrame:
-    """``cab_color, co2_grams_per_mile, matched``: max(1, matches) rows per fleet."""
-    listed = fleet_frame(factors.sparkSession, fleets).select("cab_color", "factor_key")
-    joined = listed.join(factors, F.lower(factors["vehicle_type"]) == listed["factor_key"], "left")
-    return joined.select(
-        "cab_color",
+    """``cab_color, co2_grams_per_mile, matched``: max(1, matches) rows per fleet.
+
+    Matching rows come from a filter on the lookup; a fleet without any gets
+    its fallback row from a one-row count of matches.  No join is needed.
+    """
+    kind = F.lower(F.col("vehicle_type"))
+    fleet_of = F.lit(None).cast("string")
+    for f in fleets:
+        fleet_of = F.when(kind == f.factor_key, F.lit(f.name)).otherwise(fleet_of)
+    matched = factors.where(kind.isin([f.factor_key for f in fleets])).select(
+        fleet_of.alias("cab_color"),
         F.coalesce(F.col("co2_grams_per_mile"), F.lit(fallback)).alias("co2_grams_per_mile"),
-        F.col("vehicle_type").isNotNull().alias("matched"),
+        F.lit(True).alias("matched"),
+    )
+    counts = factors.agg(*[F.count_if(kind == f.factor_key).alias(f"m{i}") for i, f in enumerate(fleets)])
+    fallbacks = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("cab_color"), F.col(f"m{i}").alias("matches"))
+                    for i, f in enumerate(fleets)
+                ]
+            )
+        )
+    ).where(F.col("matches") == 0)
+    unmatched = fallbacks.select(
+        "cab_color", F.lit(fallback).alias("co2_grams_per_mile"), F.lit(False).alias("matched")
     )
+    return matched.unionByName(unmatched)
 
 
 def factor_averages(factors: DataFrame, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS) -> DataFrame:

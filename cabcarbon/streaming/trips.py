@@ -201,7 +201,8 @@ def _record_repeated_trips(path: str):
             known = spark.read.parquet(path)
             # Copies only grow, so a trip once repeated stays repeated; a replayed
             # batch finds its trips already recorded and appends nothing.
-            repeated = repeated.join(known, [F.col(c).eqNullSafe(known[c]) for c in FLEET_TRIP_KEY], "left_anti")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in FLEET_TRIP_KEY]
+            repeated = repeated.alias("new").join(known.alias("old"), same, "left_anti")
         repeated.write.mode("append").parquet(path)
 
     return record
