@@ -253,3 +253,26 @@ def report_reconciliation(
         y.alias("yearly_total_kg"),
         (same_trips & (F.abs(m - y) <= tolerance_kg)).alias("consistent"),
     )
+
+
+def zone_co2_totals(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """``taxi_type, pu_location_id, trips, total_co2_kg, avg_co2, share_of_fleet`` per pickup zone.
+
+    Shows how much each pickup zone (NULL when unknown) adds to its fleet's
+    CO2.  The aggregation leaves at most a few hundred rows per fleet, so the
+    fleet-wide share is a window over those rows only.
+    """
+    agg = (
+        report_trips(enriched, period)
+        .groupBy("taxi_type", "pu_location_id")
+        .agg(_sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"))
+    )
+    fleet_kg = F.sum("kg").over(Window.partitionBy("taxi_type"))
+    return agg.select(
+        "taxi_type",
+        "pu_location_id",
+        "trips",
+        F.col("kg").cast("double").alias("total_co2_kg"),
+        _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
+        F.when(fleet_kg != 0, F.col("kg").cast("double") / fleet_kg.cast("double")).alias("share_of_fleet"),
+    )

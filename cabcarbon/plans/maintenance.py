@@ -27,10 +27,10 @@ from cabcarbon.operators.cleaning import in_period
 from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cabcarbon.sources.conform import MissingTimestampColumn, conform_layout
 from cabcarbon.sources.writers import (
-    MONTH_SPREAD,
     list_files,
     path_exists,
     read_enriched,
+    rebalance_by_month,
     write_enriched_partition,
 )
 
@@ -104,9 +104,8 @@ def resumable_enrich(
         )
         enriched = enrichment.enrich_trips(year_trips.drop("month_start"), factors, fleets, year_period, fallback)
         staged = enriched.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
-        salt = F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(MONTH_SPREAD))
         (
-            staged.repartition("cab_color", "month_start", salt)
+            rebalance_by_month(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("cab_color", "month_start")

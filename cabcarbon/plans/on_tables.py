@@ -335,3 +335,8 @@ def best_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.enrich(spark, warehouse)
     trips = best_stage.best_stage_trips(spark, [warehouse.enriched_table(spark), warehouse.read_clean(spark)])
     return reports.rank_buckets(reports.all_bucket_reports(trips))
+
+
+def zone_co2_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 per fleet and pickup zone with each zone's share of its fleet's total."""
+    return reports.zone_co2_totals(_enriched(spark, data_dir))

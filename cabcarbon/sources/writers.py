@@ -3,9 +3,10 @@
 * Stage tables are written as a full refresh: a rerun replaces the table, so
   rows never accumulate.
 * The enriched table is partitioned by fleet and pickup month.  Before the
-  write, rows are hash-partitioned on the fleet, the month and a salt from the
-  trip's own columns, so a large month is spread over several tasks and each
-  task writes few partition folders.
+  write, rows are rebalanced on the fleet and the month: adaptive execution
+  splits a large month into tasks of the advisory partition size and merges
+  small months, so each task writes one or a few partition folders and no
+  task holds a whole hot month.
 * One fleet-month can be rebuilt by overwriting exactly its partition folder,
   which also empties a month that no longer has trips.
 """
@@ -22,10 +23,6 @@ from pyspark.sql.types import DateType, StructField, StructType
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
-# Salt values per fleet-month when writing the partitioned enriched table.
-MONTH_SPREAD = 8
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (Parquet)."""
     df.write.mode("overwrite").parquet(path)
@@ -39,16 +36,20 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
 
 
-def write_enriched(df: DataFrame, path: str, *, spread: int = MONTH_SPREAD) -> None:
+def rebalance_by_month(df: DataFrame) -> DataFrame:
+    """Rows grouped by fleet-month for a partitioned write, hot months split by adaptive execution."""
+    return df.hint("rebalance", "cab_color", "month_start")
+
+
+def write_enriched(df: DataFrame, path: str) -> None:
     """Replace the whole enriched table, partitioned by ``cab_color`` and ``month_start``.
 
     Static overwrite: partitions absent from ``df`` are removed too, so the
     stored table always equals one full run.
     """
     staged = _with_month(df.select(*ENRICHED_COLUMNS))
-    salt = F.pmod(F.xxhash64(*ENRICHED_COLUMNS), F.lit(spread))
     (
-        staged.repartition("cab_color", "month_start", salt)
+        rebalance_by_month(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("cab_color", "month_start")
