@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
-from cabcarbon.functions.numeric import canonical_double
+from cabcarbon.functions.numeric import KG_DECIMAL, canonical_double, exact_kg
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators.cleaning import filter_plausible, in_period, is_valid
+from cabcarbon.operators.enrichment import trip_co2_kgs
+from cabcarbon.operators.factors import exact_factor_lookup
+from cabcarbon.operators.joins import join_dimension
 from cabcarbon.operators.fleets import per_fleet
 from cabcarbon.operators.quality import trip_groups
 from cabcarbon.schema import FLEET_TRIP_KEY, TRIP_KEY
@@ -48,7 +51,7 @@ def lookup_multiplicity(factors: DataFrame, fleets: Sequence[FleetSpec] = DEFAUL
     return one.select(F.inline(rows))
 
 
-def _stage_counts(groups: DataFrame, period: Period, rules: CleaningRules) -> list[Column]:
+def _stage_counts(period: Period, rules: CleaningRules) -> list[Column]:
     clean = is_valid(rules)
     return [
         F.sum("copies").alias("raw_rows"),
@@ -67,7 +70,7 @@ def stage_row_counts(
 ) -> DataFrame:
     """``cab_color, raw_rows, distinct_rows, clean_rows, enriched_rows, lookup_rows`` per fleet."""
     groups = trip_groups(raw.select(*FLEET_TRIP_KEY))
-    counts = groups.groupBy("cab_color").agg(*_stage_counts(groups, period, rules))
+    counts = groups.groupBy("cab_color").agg(*_stage_counts(period, rules))
     zero = F.lit(0).cast("long")
     full = per_fleet(
         raw.sparkSession, counts, fleets, defaults={c: zero for c in ("raw_rows", "distinct_rows", "clean_rows", "period_rows")}
@@ -93,7 +96,7 @@ def fleet_month_funnel(
     """Rows surviving each stage per fleet and pickup month (NULL pickups form a NULL month)."""
     groups = trip_groups(raw.select(*FLEET_TRIP_KEY))
     counts = groups.groupBy("cab_color", pickup_month(F.col("pickup_datetime")).alias("month_start")).agg(
-        *_stage_counts(groups, period, rules)
+        *_stage_counts(period, rules)
     )
     multiplicity = lookup_multiplicity(factors, fleets).select("cab_color", "factor_rows")
     return counts.join(F.broadcast(multiplicity), "cab_color", "left").select(
@@ -184,11 +187,6 @@ def trip_funnel(
     and adds its rounded CO2 under each of them when it is clean and in the
     period.
     """
-    from cabcarbon.operators.enrichment import trip_co2_kgs
-    from cabcarbon.operators.factors import exact_factor_lookup
-    from cabcarbon.operators.joins import join_dimension
-    from cabcarbon.functions.numeric import KG_DECIMAL, exact_kg
-
     groups = trip_groups(raw.select(*FLEET_TRIP_KEY))
     per_fleet_factors = exact_factor_lookup(factors, fleets).groupBy("cab_color").agg(
         F.collect_list("co2_grams_per_mile").alias("gpm")

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
+from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_RULES, CleaningRules, FleetSpec
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators.cleaning import boundaries, distance_ok, duration_ok, is_valid, passengers_ok
 from cabcarbon.operators.fleets import per_fleet

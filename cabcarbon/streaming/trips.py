@@ -148,7 +148,7 @@ def write_complete_report(
     return _start(writer, checkpoint, available_now)
 
 
-def monthly_co2_stream(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def monthly_co2_stream(enriched: DataFrame) -> DataFrame:
     """Running monthly CO2 totals per fleet, late trips adding to their own month."""
     trips = enriched.where(F.col("trip_co2_kgs").isNotNull())
     return trips.groupBy(
