@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
@@ -118,6 +118,43 @@ def monthly_row_counts(clean: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
     )
 
 
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
+    """``group, median`` of a non-NaN numeric column per group, exactly, without one task seeing a group.
+
+    A quantile sketch (merged on the map side) brackets the median between
+    two values whose ranks lie a few ``1/accuracy`` of the rows below and
+    above it.  One pass then counts the rows below the bracket and builds the
+    histogram of the distinct values inside it; only that small histogram is
+    ranked to find the middle value or values.  An even count gives the mean
+    of the two middle values.
+    """
+    margin = 5.0 / accuracy
+    values = df.select(F.col(group), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    bounds = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("ab"),
+    ).select(group, "n", F.col("ab")[0].alias("a"), F.col("ab")[1].alias("b"))
+    # One row per group: broadcast.
+    tagged = values.join(F.broadcast(bounds), group)
+    inside = (F.col("v") >= F.col("a")) & (F.col("v") <= F.col("b"))
+    below = tagged.groupBy(group).agg(F.count_if(F.col("v") < F.col("a")).alias("below"))
+    histogram = tagged.where(inside).groupBy(group, "v").agg(F.count(F.lit(1)).alias("cnt"))
+    running = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        histogram.withColumn("upto", F.sum("cnt").over(running))
+        .join(F.broadcast(below), group)
+        .join(F.broadcast(bounds.select(group, "n")), group)
+    )
+    first = F.col("below") + F.col("upto") - F.col("cnt")  # 0-based rank of the value's first row
+    last = F.col("below") + F.col("upto") - 1
+    lo, hi = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    picked = ranked.groupBy(group).agg(
+        F.max(F.when((first <= lo) & (lo <= last), F.col("v"))).alias("v_lo"),
+        F.max(F.when((first <= hi) & (hi <= last), F.col("v"))).alias("v_hi"),
+    )
+    return picked.select(group, ((F.col("v_lo") + F.col("v_hi")) / 2.0).alias("median"))
+
+
 def raw_profile(
     raw: DataFrame,
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
@@ -128,29 +165,37 @@ def raw_profile(
 ) -> DataFrame:
     """Profile of each fleet's plausible raw trips.
 
-    Exact medians hold one entry per distinct value of a fleet in the final
-    aggregation task: a few for passengers (0-8) and at most the distinct
-    distances in 0-200 miles.  ``approximate`` uses a bounded sketch instead,
-    whose result rank is within 0.01% of the row count of the exact one.
+    Medians are exact by default (:func:`exact_median`: bounded work per
+    task however large a fleet); ``approximate`` returns the sketch's value,
+    whose rank is within 0.01% of the row count of the exact median's.
     """
     pax, miles = F.col("passenger_count"), F.col("trip_distance")
-    if approximate:
-        med_pax = F.percentile_approx(pax, 0.5, APPROX_MEDIAN_ACCURACY).cast("double")
-        med_miles = F.percentile_approx(miles, 0.5, APPROX_MEDIAN_ACCURACY).cast("double")
-    else:
-        med_pax, med_miles = F.median(pax).cast("double"), F.median(miles).cast("double")
-    profile = filter_plausible(raw, period, rules).groupBy("cab_color").agg(
+    plausible = filter_plausible(raw, period, rules)
+    aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.avg(pax).alias("avg_pax"),
-        med_pax.alias("med_pax"),
         F.avg(miles).alias("avg_miles"),
-        med_miles.alias("med_miles"),
         F.min(miles).alias("min_miles"),
         F.max(miles).alias("max_miles"),
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
-    )
-    return per_fleet(raw.sparkSession, profile, fleets, defaults={"rows": F.lit(0).cast("long")})
+    ]
+    if approximate:
+        aggs += [
+            F.percentile_approx(pax, 0.5, APPROX_MEDIAN_ACCURACY).cast("double").alias("med_pax"),
+            F.percentile_approx(miles, 0.5, APPROX_MEDIAN_ACCURACY).cast("double").alias("med_miles"),
+        ]
+    profile = plausible.groupBy("cab_color").agg(*aggs)
+    if not approximate:
+        med_pax = exact_median(plausible, "cab_color", "passenger_count").withColumnRenamed("median", "med_pax")
+        med_miles = exact_median(plausible, "cab_color", "trip_distance").withColumnRenamed("median", "med_miles")
+        profile = profile.join(F.broadcast(med_pax), "cab_color", "left").join(
+            F.broadcast(med_miles), "cab_color", "left"
+        )
+    columns = ["cab_color", "rows", "avg_pax", "med_pax", "avg_miles", "med_miles", "min_miles", "max_miles",
+               "first_pickup", "last_pickup"]
+    full = per_fleet(raw.sparkSession, profile.select(*columns), fleets, defaults={"rows": F.lit(0).cast("long")})
+    return full.select(*columns)
 
 
 def approx_distinct_trips(

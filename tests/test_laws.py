@@ -112,3 +112,14 @@ def test_largest_trip_is_top_per_fleet(spark, data_dir):
     best = _by(enriched.groupBy(F.upper("cab_color").alias("t")).agg(F.max("trip_co2_kgs").alias("m")), "t")
     for fleet, row in top.items():
         assert row["trip_co2_kgs"] == best[fleet]["m"]
+
+
+@pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [3.0, 1.0, 2.0, 2.0], [7.0] * 9 + [1.0], list(map(float, range(1001)))])
+def test_exact_median_matches_sorting(spark, values):
+    rows = [("a", v) for v in values] + [("b", v * 2) for v in values[::2]]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.median for r in profile.exact_median(df, "g", "x", accuracy=100).collect()}
+    for g, vals in (("a", values), ("b", [v * 2 for v in values[::2]])):
+        s = sorted(vals)
+        n = len(s)
+        assert got[g] == (s[(n - 1) // 2] + s[n // 2]) / 2
