@@ -26,6 +26,7 @@ from cabcarbon.operators import enrichment
 from cabcarbon.operators.cleaning import in_period
 from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cabcarbon.sources.conform import MissingTimestampColumn, conform_layout
+from cabcarbon.sources.trip_files import group_by_schema
 from cabcarbon.sources.writers import (
     list_files,
     path_exists,
@@ -122,11 +123,6 @@ def resumable_enrich(
 _FILE_LEDGER_SCHEMA = "file_path string, cab_color string, columns array<string>"
 
 
-def _file_schema_key(spark: SparkSession, path: str) -> tuple:
-    schema = spark.read.parquet(path).schema
-    return tuple(sorted((f.name.lower(), f.dataType.simpleString()) for f in schema.fields))
-
-
 def incremental_load(
     spark: SparkSession,
     sources: Sequence[tuple[FleetSpec, str]],
@@ -153,9 +149,7 @@ def incremental_load(
                 new.setdefault(fleet.name, []).append(path)
     for fleet_name, paths in new.items():
         fleet = fleet_of[fleet_name]
-        groups: dict[tuple, list[str]] = {}
-        for path in paths:
-            groups.setdefault(_file_schema_key(spark, path), []).append(path)
+        groups = group_by_schema(spark, paths)
         seen = {name for key in groups for name, _ in key}
         seen.update(c for color, cols in recorded.values() if color == fleet_name for c in cols)
         for column in (fleet.pickup_column, fleet.dropoff_column):

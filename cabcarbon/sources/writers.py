@@ -55,6 +55,9 @@ def write_enriched(df: DataFrame, path: str) -> None:
         .partitionBy("cab_color", "month_start")
         .parquet(path)
     )
+    if not _has_partition_folders(df.sparkSession, path):
+        # No trip qualified: leave a schema-only file so the table still has its columns.
+        df.sparkSession.createDataFrame([], stored_enriched_schema()).write.mode("append").parquet(path)
 
 
 def write_enriched_partition(df: DataFrame, path: str, fleet: str, month_start) -> None:
@@ -138,6 +141,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list
     return sorted(found)
 
 
+def _has_partition_folders(spark: SparkSession, path: str) -> bool:
+    """Whether the table's top level holds any ``cab_color=`` folder (no recursive listing)."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return any(s.isDirectory() and s.getPath().getName().startswith("cab_color=") for s in fs.listStatus(hpath))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

@@ -105,3 +105,35 @@ def test_incremental_load_redoes_a_cut_off_file(spark, scratch):
     ).parquet(ledger)
     again = incremental_load(spark, [(GREEN, folder)], raw_path, ledger)
     assert again.count() == 1
+
+
+def test_folders_with_two_layouts_load_by_name(spark, scratch):
+    from cabcarbon.sources.trip_files import read_trip_folders
+
+    folder = os.path.join(scratch, "yellow", "2015")
+    os.makedirs(folder)
+    _write(
+        os.path.join(folder, "yellow_tripdata_2015-01.parquet"),
+        {"tpep_pickup_datetime": [T0], "tpep_dropoff_datetime": [T1], "passenger_count": pa.array([3], pa.int64())},
+    )
+    _write(
+        os.path.join(folder, "yellow_tripdata_2015-02.parquet"),
+        {"TPEP_PICKUP_DATETIME": [T0], "tpep_dropoff_datetime": [T1], "passenger_count": [1.7]},
+    )
+    empty = os.path.join(scratch, "green")
+    os.makedirs(empty)
+    layouts = read_trip_folders(spark, [(YELLOW, os.path.join(scratch, "yellow")), (GREEN, empty)])
+    assert len(layouts) == 2
+    raw = conform_trips(layouts)
+    assert sorted((r.cab_color, r.passenger_count) for r in raw.collect()) == [("yellow", 2), ("yellow", 3)]
+
+
+def test_empty_enriched_table_keeps_its_schema(spark, scratch):
+    from cabcarbon.schema import ENRICHED_SCHEMA
+    from cabcarbon.sources.writers import write_enriched
+
+    path = os.path.join(scratch, "enriched")
+    write_enriched(spark.createDataFrame([], ENRICHED_SCHEMA), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 0
+    assert set(ENRICHED_SCHEMA.fieldNames()) <= set(stored.columns)
