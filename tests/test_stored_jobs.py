@@ -72,3 +72,15 @@ def test_report_files(spark, scratch):
     stages.report(spark, enriched, folder)
     # (The local file system keeps hidden checksum files beside each file.)
     assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == sorted(stages.REPORT_FILES)
+
+
+def test_month_filter_prunes_partitions(spark, scratch):
+    clean, lookup = _inputs(spark)
+    path = os.path.join(scratch, "enriched")
+    write_enriched(enrich_trips(clean, lookup), path)
+    one = read_enriched(spark, path).where(
+        (F.col("cab_color") == "yellow") & (F.col("month_start") == F.lit("2024-02-01").cast("date"))
+    )
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(cab_color" in plan or "PartitionFilters: [isnotnull(month_start" in plan
+    assert one.count() == 2
