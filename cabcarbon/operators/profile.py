@@ -118,41 +118,77 @@ def monthly_row_counts(clean: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
     )
 
 
-def exact_median(df: DataFrame, group: str, value: str, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
-    """``group, median`` of a non-NaN numeric column per group, exactly, without one task seeing a group.
-
-    A quantile sketch (merged on the map side) brackets the median between
-    two values whose ranks lie a few ``1/accuracy`` of the rows below and
-    above it.  One pass then counts the rows below the bracket and builds the
-    histogram of the distinct values inside it; only that small histogram is
-    ranked to find the middle value or values.  An even count gives the mean
-    of the two middle values.
+def exact_medians(
+    df: DataFrame, group: str, values: Sequence[str], accuracy: int = APPROX_MEDIAN_ACCURACY
+) -> DataFrame:
+    """``group`` and one exact median per column of ``values`` (non-NaN numbers), per group.
+
+    No task ever sees a whole group.  One sketch pass (merged on the map side)
+    brackets each median between two values whose ranks lie a few
+    ``1/accuracy`` of the rows below and above it.  A second pass builds,
+    per group and column, the histogram of the distinct values inside the
+    bracket, with all rows below the bracket folded into one NULL-keyed
+    entry.  Only that small histogram is ranked to find the middle value or
+    values; an even count gives the mean of the two middle values.
     """
     margin = 5.0 / accuracy
-    values = df.select(F.col(group), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = values.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("ab"),
-    ).select(group, "n", F.col("ab")[0].alias("a"), F.col("ab")[1].alias("b"))
-    # One row per group: broadcast.
-    tagged = values.join(F.broadcast(bounds), group)
-    inside = (F.col("v") >= F.col("a")) & (F.col("v") <= F.col("b"))
-    below = tagged.groupBy(group).agg(F.count_if(F.col("v") < F.col("a")).alias("below"))
-    histogram = tagged.where(inside).groupBy(group, "v").agg(F.count(F.lit(1)).alias("cnt"))
-    running = Window.partitionBy(group).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        histogram.withColumn("upto", F.sum("cnt").over(running))
-        .join(F.broadcast(below), group)
-        .join(F.broadcast(bounds.select(group, "n")), group)
-    )
-    first = F.col("below") + F.col("upto") - F.col("cnt")  # 0-based rank of the value's first row
-    last = F.col("below") + F.col("upto") - 1
+    quantiles = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    sketch = df.groupBy(group).agg(
+        *[F.count(F.col(v)).alias(f"n{i}") for i, v in enumerate(values)],
+        *[F.percentile_approx(F.col(v).cast("double"), quantiles, accuracy).alias(f"q{i}") for i, v in enumerate(values)],
+    )
+    bounds = sketch.select(
+        group,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("k"),
+                        F.col(f"n{i}").alias("n"),
+                        F.col(f"q{i}")[0].alias("a"),
+                        F.col(f"q{i}")[1].alias("b"),
+                    )
+                    for i in range(len(values))
+                ]
+            )
+        ),
+    )
+    long = df.select(
+        group,
+        F.inline(
+            F.array(*[F.struct(F.lit(i).alias("k"), F.col(v).cast("double").alias("v")) for i, v in enumerate(values)])
+        ),
+    ).where(F.col("v").isNotNull())
+    # One row per group and column: broadcast.
+    tagged = long.join(F.broadcast(bounds), [group, "k"]).where(F.col("v") <= F.col("b"))
+    histogram = tagged.groupBy(group, "k", F.when(F.col("v") >= F.col("a"), F.col("v")).alias("v")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    running = (
+        Window.partitionBy(group, "k").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = histogram.withColumn("upto", F.sum("cnt").over(running)).join(
+        F.broadcast(bounds.select(group, "k", "n")), [group, "k"]
+    )
+    first, last = F.col("upto") - F.col("cnt"), F.col("upto") - 1  # 0-based ranks held by the value
     lo, hi = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
-    picked = ranked.groupBy(group).agg(
-        F.max(F.when((first <= lo) & (lo <= last), F.col("v"))).alias("v_lo"),
-        F.max(F.when((first <= hi) & (hi <= last), F.col("v"))).alias("v_hi"),
+    value = F.col("v")
+    picked = ranked.where(value.isNotNull()).groupBy(group, "k").agg(
+        F.max(F.when((first <= lo) & (lo <= last), value)).alias("v_lo"),
+        F.max(F.when((first <= hi) & (hi <= last), value)).alias("v_hi"),
+    )
+    medians = picked.groupBy(group).agg(
+        *[
+            F.max(F.when(F.col("k") == i, (F.col("v_lo") + F.col("v_hi")) / 2.0)).alias(v)
+            for i, v in enumerate(values)
+        ]
     )
-    return picked.select(group, ((F.col("v_lo") + F.col("v_hi")) / 2.0).alias("median"))
+    return medians
+
+
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
+    """``group, median``: :func:`exact_medians` of one column."""
+    return exact_medians(df, group, [value], accuracy).withColumnRenamed(value, "median")
 
 
 def raw_profile(
@@ -187,11 +223,10 @@ def raw_profile(
         ]
     profile = plausible.groupBy("cab_color").agg(*aggs)
     if not approximate:
-        med_pax = exact_median(plausible, "cab_color", "passenger_count").withColumnRenamed("median", "med_pax")
-        med_miles = exact_median(plausible, "cab_color", "trip_distance").withColumnRenamed("median", "med_miles")
-        profile = profile.join(F.broadcast(med_pax), "cab_color", "left").join(
-            F.broadcast(med_miles), "cab_color", "left"
+        medians = exact_medians(plausible, "cab_color", ["passenger_count", "trip_distance"]).select(
+            "cab_color", F.col("passenger_count").alias("med_pax"), F.col("trip_distance").alias("med_miles")
         )
+        profile = profile.join(F.broadcast(medians), "cab_color", "left")
     columns = ["cab_color", "rows", "avg_pax", "med_pax", "avg_miles", "med_miles", "min_miles", "max_miles",
                "first_pickup", "last_pickup"]
     full = per_fleet(raw.sparkSession, profile.select(*columns), fleets, defaults={"rows": F.lit(0).cast("long")})
