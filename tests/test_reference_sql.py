@@ -6,16 +6,22 @@ import pytest
 
 from cabcarbon.plans import on_tables
 from cabcarbon.plans.reference_sql import reference_queries
+from cabcarbon.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows, duckdb_result
 
 QUERIES = reference_queries()
 
 
+def query(name):
+    """The query function of a name: a batch query over a data folder, or a streaming job."""
+    return getattr(on_tables, name, None) or getattr(streaming_jobs, name)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
-    result = getattr(on_tables, name)(spark, data_dir)
+    result = query(name)(spark, data_dir)
     columns, expected = duckdb_result(data_dir, QUERIES[name])
     assert columns == result.columns
     assert_same_rows([tuple(r) for r in result.collect()], expected)
