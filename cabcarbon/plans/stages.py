@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
@@ -67,6 +67,16 @@ class Warehouse:
         return read_enriched(spark, self.enriched).drop("month_start")
 
 
+def _fleet_counts(fleets: Sequence[FleetSpec]) -> list[Column]:
+    """Row counts per fleet, observed while a table is written (no second scan)."""
+    return [F.count_if(F.col("cab_color") == f.name).alias(f.name) for f in fleets]
+
+
+def _observed(observation: Observation, fleets: Sequence[FleetSpec]) -> dict[str, int]:
+    values = observation.get
+    return {f.name: int(values[f.name]) for f in fleets}
+
+
 @dataclass(frozen=True)
 class LoadResult:
     raw: DataFrame
@@ -101,22 +111,20 @@ def clean(
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> CleanResult:
-    """Store distinct valid trips; count raw and clean rows; run the five checks on the stored table."""
-    raw = warehouse.read_raw(spark)
-    write_table(cleaning.clean_trips(raw, rules), warehouse.clean)
-    stored = warehouse.read_clean(spark)
-    raw_counts = raw.groupBy("cab_color").agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_counts = stored.groupBy("cab_color").agg(F.count(F.lit(1)).alias("clean_rows"))
-    listed = fleet_frame(spark, fleets).select("cab_color")
-    counts = (
-        listed.join(F.broadcast(raw_counts), "cab_color", "left")
-        .join(F.broadcast(clean_counts), "cab_color", "left")
-        .select(
-            "cab_color",
-            F.coalesce("raw_rows", F.lit(0).cast("long")).alias("raw_rows"),
-            F.coalesce("clean_rows", F.lit(0).cast("long")).alias("clean_rows"),
-        )
+    """Store distinct valid trips; count raw and clean rows; run the five checks on the stored table.
+
+    Raw and clean rows per fleet are observed during the one job that writes
+    the clean table.
+    """
+    raw_seen, clean_seen = Observation("raw_rows"), Observation("clean_rows")
+    raw = warehouse.read_raw(spark).observe(raw_seen, *_fleet_counts(fleets))
+    write_table(cleaning.clean_trips(raw, rules).observe(clean_seen, *_fleet_counts(fleets)), warehouse.clean)
+    raw_rows, clean_rows = _observed(raw_seen, fleets), _observed(clean_seen, fleets)
+    counts = spark.createDataFrame(
+        [(f.name, raw_rows[f.name], clean_rows[f.name]) for f in fleets],
+        "cab_color string, raw_rows bigint, clean_rows bigint",
     )
+    stored = warehouse.read_clean(spark)
     return CleanResult(stored, counts, quality.trip_checks(stored, fleets, rules))
 
 
@@ -124,6 +132,7 @@ def clean(
 class EnrichResult:
     enriched: DataFrame
     monthly_counts: DataFrame
+    written_rows: dict[str, int]
 
 
 def enrich(
@@ -136,10 +145,12 @@ def enrich(
     """Store trips enriched with the exact factor, partitioned by fleet and pickup month."""
     stored_clean = warehouse.read_clean(spark)
     enriched = enrichment.enrich_trips(stored_clean, warehouse.read_factors(spark), fleets, period, fallback)
-    write_enriched(enriched, warehouse.enriched)
+    seen = Observation("enriched_rows")
+    write_enriched(enriched.observe(seen, *_fleet_counts(fleets)), warehouse.enriched)
     return EnrichResult(
         read_enriched(spark, warehouse.enriched).drop("month_start"),
         profile.monthly_row_counts(stored_clean, period),
+        _observed(seen, fleets),
     )
 
 
@@ -219,8 +230,8 @@ def report(
     )
     written = []
     for file_name, df, sort, columns in planned:
-        if df.isEmpty():
-            continue
-        written.append((file_name, write_single_csv(df, folder, file_name, sort, columns)))
+        rows = write_single_csv(df, folder, file_name, sort, columns)
+        if rows:
+            written.append((file_name, rows))
     buckets.unpersist()
     return spark.createDataFrame(written, "report_file string, data_rows bigint")

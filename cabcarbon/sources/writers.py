@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -103,14 +103,21 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     Spark writes a folder of part files; the report is staged in a folder of
     its own, its one part file is moved to the final name (replacing an older
     file whole) and the staging folder is removed.  Reports are small
-    aggregates, so one task writes each.  Returns the data rows written.
+    aggregates, so one task writes each.  The rows are counted while they are
+    written; a report without rows leaves no file.  Returns the data rows.
     """
     spark = df.sparkSession
     types = dict(df.dtypes)
     out = [_ntz_text(F.col(c)).alias(c) if types[c] == "timestamp_ntz" else F.col(c) for c in columns]
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).sortWithinPartitions(*order).select(*out).write.option("header", True).csv(staging)
+    seen = Observation()
+    counted = df.coalesce(1).sortWithinPartitions(*order).select(*out).observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.option("header", True).csv(staging)
+    rows = int(seen.get["rows"])
     fs, staged = _hadoop_fs(spark, staging)
+    if rows == 0:
+        fs.delete(staged, True)
+        return 0
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
@@ -120,7 +127,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move the report to {folder}/{file_name}")
     fs.delete(staged, True)
-    return spark.read.option("header", True).csv(f"{folder}/{file_name}").count()
+    return rows
 
 
 def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:

@@ -84,3 +84,26 @@ def test_month_filter_prunes_partitions(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(cab_color" in plan or "PartitionFilters: [isnotnull(month_start" in plan
     assert one.count() == 2
+
+
+def test_stage_jobs_count_while_writing(spark, scratch):
+    from cabcarbon.schema import RAW_COLUMNS
+
+    warehouse = stages.Warehouse(os.path.join(scratch, "wh"))
+    raw = raw_frame(spark, EDGE_TRIPS).select(*RAW_COLUMNS)
+    raw.write.parquet(warehouse.raw)
+    factor_frame(spark, [("yellow_taxi", "380")]).select(
+        "vehicle_type", F.col("co2_grams_per_mile").cast("double")
+    ).write.parquet(warehouse.factors)
+    cleaned = stages.clean(spark, warehouse)
+    assert {r.cab_color: (r.raw_rows, r.clean_rows) for r in cleaned.counts.collect()} == {
+        "yellow": (22, 11),
+        "green": (0, 0),
+    }
+    assert all(r.passed for r in cleaned.checks.collect())
+    enriched = stages.enrich(spark, warehouse)
+    assert enriched.written_rows == {"yellow": 9, "green": 0}
+    assert enriched.enriched.count() == 9
+    # A rerun replaces the tables instead of adding rows.
+    stages.clean(spark, warehouse)
+    assert stages.enrich(spark, warehouse).enriched.count() == 9
