@@ -276,3 +276,31 @@ def zone_co2_totals(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
         _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
         F.when(fleet_kg != 0, F.col("kg").cast("double") / fleet_kg.cast("double")).alias("share_of_fleet"),
     )
+
+
+def monthly_trip_trend(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per fleet and calendar month: trips, total and mean CO2 per trip, mean miles and mean speed.
+
+    Separates how many trips a fleet made from how carbon-heavy each trip
+    was, which the monthly totals mix together.  Mean speed skips trips
+    without a positive duration.
+    """
+    agg = (
+        report_trips(enriched, period)
+        .groupBy("taxi_type", pickup_month(F.col("pickup_datetime")).alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            _sum_kg().alias("kg"),
+            F.avg("trip_distance").alias("avg_miles"),
+            F.avg("avg_mph").alias("avg_mph"),
+        )
+    )
+    return agg.select(
+        "taxi_type",
+        "month_start",
+        "trips",
+        F.col("kg").cast("double").alias("total_co2_kg"),
+        _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
+        "avg_miles",
+        "avg_mph",
+    )

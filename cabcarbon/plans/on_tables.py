@@ -340,3 +340,8 @@ def best_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_co2_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 per fleet and pickup zone with each zone's share of its fleet's total."""
     return reports.zone_co2_totals(_enriched(spark, data_dir))
+
+
+def monthly_co2_per_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, total and mean CO2 per trip, mean miles and speed per fleet and month."""
+    return reports.monthly_trip_trend(_enriched(spark, data_dir))
