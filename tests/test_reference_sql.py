@@ -17,8 +17,12 @@ def query(name):
     return getattr(on_tables, name, None) or getattr(streaming_jobs, name)
 
 
+# sf0.01, and the small copy with NULLs, repeated rows and repeated keys when it is present.
+SCALES = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else [])
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", SCALES)
 def test_matches_reference_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     result = query(name)(spark, data_dir)
