@@ -77,3 +77,13 @@ def test_factor_csv(spark, scratch):
         f.write("wheelchair_van,gasoline,15,20,,2015\n")
     rows = sorted(tuple(r) for r in read_emission_factor_csv(spark, path).collect())
     assert rows == [("livery_sedan ", 402.5), ("wheelchair_van", None), ("yellow_taxi", 380.0)]
+
+
+def test_cluster_settings_scale_with_input():
+    from cabcarbon.plans.tuning import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) % 8000 == 0
+    assert int(big["spark.sql.shuffle.partitions"]) * 256 * 1024**2 >= 100 * 1024**4
