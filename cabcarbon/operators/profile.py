@@ -118,26 +118,29 @@ def monthly_row_counts(clean: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
     )
 
 
-def exact_medians(
-    df: DataFrame, group: str, values: Sequence[str], accuracy: int = APPROX_MEDIAN_ACCURACY
-) -> DataFrame:
-    """``group`` and one exact median per column of ``values`` (non-NaN numbers), per group.
+def median_sketches(values: Sequence[str], accuracy: int = APPROX_MEDIAN_ACCURACY) -> list[Column]:
+    """Aggregate columns that bracket the median of each column (``n<i>`` and ``q<i>``).
 
-    No task ever sees a whole group.  One sketch pass (merged on the map side)
-    brackets each median between two values whose ranks lie a few
-    ``1/accuracy`` of the rows below and above it.  A second pass builds,
-    per group and column, the histogram of the distinct values inside the
-    bracket, with all rows below the bracket folded into one NULL-keyed
-    entry.  Only that small histogram is ranked to find the middle value or
-    values; an even count gives the mean of the two middle values.
+    Add them to any aggregation grouped like the medians, so that the
+    sketch costs no scan of its own.
     """
     margin = 5.0 / accuracy
     quantiles = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    sketch = df.groupBy(group).agg(
-        *[F.count(F.col(v)).alias(f"n{i}") for i, v in enumerate(values)],
-        *[F.percentile_approx(F.col(v).cast("double"), quantiles, accuracy).alias(f"q{i}") for i, v in enumerate(values)],
-    )
-    bounds = sketch.select(
+    return [F.count(F.col(v)).alias(f"n{i}") for i, v in enumerate(values)] + [
+        F.percentile_approx(F.col(v).cast("double"), quantiles, accuracy).alias(f"q{i}") for i, v in enumerate(values)
+    ]
+
+
+def medians_from_sketches(df: DataFrame, group: str, values: Sequence[str], sketches: DataFrame) -> DataFrame:
+    """``group`` and the exact median of each column, given :func:`median_sketches` per group.
+
+    One pass builds, per group and column, the histogram of the distinct
+    values inside the sketch's bracket, with all rows below the bracket
+    folded into one NULL-keyed entry.  Only that small histogram is ranked
+    to find the middle value or values; an even count gives the mean of the
+    two middle values.
+    """
+    bounds = sketches.select(
         group,
         F.inline(
             F.array(
@@ -177,13 +180,26 @@ def exact_medians(
         F.max(F.when((first <= lo) & (lo <= last), value)).alias("v_lo"),
         F.max(F.when((first <= hi) & (hi <= last), value)).alias("v_hi"),
     )
-    medians = picked.groupBy(group).agg(
+    return picked.groupBy(group).agg(
         *[
             F.max(F.when(F.col("k") == i, (F.col("v_lo") + F.col("v_hi")) / 2.0)).alias(v)
             for i, v in enumerate(values)
         ]
     )
-    return medians
+
+
+def exact_medians(
+    df: DataFrame, group: str, values: Sequence[str], accuracy: int = APPROX_MEDIAN_ACCURACY
+) -> DataFrame:
+    """``group`` and one exact median per column of ``values`` (non-NaN numbers), per group.
+
+    No task ever sees a whole group: a quantile sketch (merged on the map
+    side) brackets each median between two values whose ranks lie a few
+    ``1/accuracy`` of the rows below and above it, and only the distinct
+    values inside the bracket are ranked (:func:`medians_from_sketches`).
+    """
+    sketches = df.groupBy(group).agg(*median_sketches(values, accuracy))
+    return medians_from_sketches(df, group, values, sketches)
 
 
 def exact_median(df: DataFrame, group: str, value: str, accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
@@ -221,12 +237,16 @@ def raw_profile(
             F.percentile_approx(pax, 0.5, APPROX_MEDIAN_ACCURACY).cast("double").alias("med_pax"),
             F.percentile_approx(miles, 0.5, APPROX_MEDIAN_ACCURACY).cast("double").alias("med_miles"),
         ]
-    profile = plausible.groupBy("cab_color").agg(*aggs)
-    if not approximate:
-        medians = exact_medians(plausible, "cab_color", ["passenger_count", "trip_distance"]).select(
+    if approximate:
+        profile = plausible.groupBy("cab_color").agg(*aggs)
+    else:
+        # The median sketches ride along in the profile's own aggregation.
+        values = ["passenger_count", "trip_distance"]
+        sketched = plausible.groupBy("cab_color").agg(*aggs, *median_sketches(values))
+        medians = medians_from_sketches(plausible, "cab_color", values, sketched).select(
             "cab_color", F.col("passenger_count").alias("med_pax"), F.col("trip_distance").alias("med_miles")
         )
-        profile = profile.join(F.broadcast(medians), "cab_color", "left")
+        profile = sketched.join(F.broadcast(medians), "cab_color", "left")
     columns = ["cab_color", "rows", "avg_pax", "med_pax", "avg_miles", "med_miles", "min_miles", "max_miles",
                "first_pickup", "last_pickup"]
     full = per_fleet(raw.sparkSession, profile.select(*columns), fleets, defaults={"rows": F.lit(0).cast("long")})

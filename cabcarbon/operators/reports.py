@@ -195,7 +195,8 @@ def monthly_gap_fill(
 ) -> DataFrame:
     """Monthly totals on the full month axis of the period, 0.0 where a fleet had no trips."""
     axis = month_axis(monthly, fleets, period)
-    joined = axis.join(monthly, ["taxi_type", "month_start"], "left")
+    # The totals hold at most one row per fleet and month of the period: broadcast.
+    joined = axis.join(F.broadcast(monthly), ["taxi_type", "month_start"], "left")
     return joined.select(
         "taxi_type", "month_start", F.coalesce(F.col("total_co2_kg"), F.lit(0.0)).alias("total_co2_kg")
     )
@@ -220,23 +221,34 @@ def report_reconciliation(
     period: Period = DEFAULT_PERIOD,
     tolerance_kg: float = 0.01,
 ) -> DataFrame:
-    """Check the reports agree per fleet: equal trip sums across bucket reports, monthly = yearly totals."""
-    buckets = all_bucket_reports(enriched, period)
-    trip_sums = buckets.groupBy("taxi_type").agg(
-        *[F.sum(F.when(F.col("dimension") == d, F.col("trips"))).alias(d) for d in DIMENSIONS]
+    """Check the reports agree per fleet: equal trip sums across bucket reports, monthly = yearly totals.
+
+    The four bucket reports, the monthly and the yearly totals come from one
+    grouping-sets scan of the enriched trips; each is then summed per fleet
+    as its own report would be.
+    """
+    keys = list(DIMENSIONS) + ["month_start", "year"]
+    trips = report_trips(enriched, period).select(
+        "taxi_type",
+        "trip_co2_kgs",
+        *DIMENSIONS,
+        pickup_month(F.col("pickup_datetime")).alias("month_start"),
+        F.year("pickup_datetime").alias("year"),
     )
-    monthly = co2_monthly_totals(enriched, period).groupBy("taxi_type").agg(
-        F.sum("total_co2_kg").alias("monthly_total_kg")
+    grouped = trips.groupingSets([["taxi_type", k] for k in keys], "taxi_type", *keys).agg(
+        _sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid")
     )
-    yearly = co2_yearly_totals(enriched, period).groupBy("taxi_type").agg(
-        F.sum("total_co2_kg").alias("yearly_total_kg")
+    n = len(keys)
+    gid_of = {k: sum(1 << (n - 1 - j) for j in range(n) if j != i) for i, k in enumerate(keys)}
+    in_set = {k: F.col("gid") == gid_of[k] for k in keys}
+    sums = grouped.groupBy("taxi_type").agg(
+        *[F.sum(F.when(in_set[d], F.col("trips"))).alias(d) for d in DIMENSIONS],
+        # Each monthly or yearly report row is a double; the checks add those rows up.
+        F.sum(F.when(in_set["month_start"], F.col("kg").cast("double"))).alias("monthly_total_kg"),
+        F.sum(F.when(in_set["year"], F.col("kg").cast("double"))).alias("yearly_total_kg"),
     )
     listed = fleet_frame(enriched.sparkSession, fleets).select("taxi_type")
-    joined = (
-        listed.join(F.broadcast(trip_sums), "taxi_type", "left")
-        .join(F.broadcast(monthly), "taxi_type", "left")
-        .join(F.broadcast(yearly), "taxi_type", "left")
-    )
+    joined = listed.join(F.broadcast(sums), "taxi_type", "left")
     zero_l, zero_d = F.lit(0).cast("long"), F.lit(0.0)
     by = {d: F.coalesce(F.col(d), zero_l) for d in DIMENSIONS}
     m, y = F.coalesce(F.col("monthly_total_kg"), zero_d), F.coalesce(F.col("yearly_total_kg"), zero_d)
