@@ -53,18 +53,22 @@ def _with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw trips per fleet, before any rule: repeats collapse, NULLs and NaNs compare equal."""
     return cleaning.dedup_trips(raw_trips(spark, data_dir))
 
 
 def filter_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows passing the cleaning rules, repeats kept."""
     return cleaning.filter_valid_trips(raw_trips(spark, data_dir))
 
 
 def filter_plausible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows the load profile looks at: 2015-2024 pickups, 0-200 miles, 0-8 passengers."""
     return cleaning.filter_plausible(raw_trips(spark, data_dir))
 
 
 def clean_trips_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid trips, computed without storing them."""
     return _clean(spark, data_dir)
 
 
@@ -72,18 +76,22 @@ def clean_trips_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_exact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's factors by exact, case-blind match of '<fleet>_taxi', 300 g/mile as fallback."""
     return factors.exact_factor_lookup(load_emission_factors(spark, data_dir))
 
 
 def factor_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet: mean factor of types containing the fleet name, and the mean of all factors."""
     return factors.factor_averages(load_emission_factors(spark, data_dir))
 
 
 def factor_pattern_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's single pattern factor: matched mean, else overall mean, else NULL."""
     return factors.pattern_factor_lookup(load_emission_factors(spark, data_dir))
 
 
 def factor_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet: trips of the period, the factor each policy picks and the CO2 each gives."""
     return enrichment.factor_policy_comparison(_clean(spark, data_dir), load_emission_factors(spark, data_dir))
 
 
@@ -91,14 +99,17 @@ def factor_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_trips_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of the period with CO2 (exact factor), speed and calendar features, not stored."""
     return _enriched(spark, data_dir)
 
 
 def enrich_trips_pattern_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of the period enriched with the pattern factor, not stored."""
     return _enriched_pattern(spark, data_dir)
 
 
 def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of the period per fleet and pickup month."""
     return profile.monthly_row_counts(_clean(spark, data_dir))
 
 
@@ -106,22 +117,27 @@ def monthly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per fleet at every stage (raw, distinct, clean, enriched) and the lookup size."""
     return profile.stage_row_counts(raw_trips(spark, data_dir), load_emission_factors(spark, data_dir))
 
 
 def fleet_month_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows surviving each stage per fleet and pickup month."""
     return profile.fleet_month_funnel(raw_trips(spark, data_dir), load_emission_factors(spark, data_dir))
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each fleet's plausible raw trips with exact medians."""
     return profile.raw_profile(raw_trips(spark, data_dir))
 
 
 def raw_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw profile with sketch medians, for fleets too large for exact ones."""
     return profile.raw_profile(raw_trips(spark, data_dir), approximate=True)
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct raw trips per fleet from a HyperLogLog sketch."""
     return profile.approx_distinct_trips(raw_trips(spark, data_dir))
 
 
@@ -129,34 +145,42 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip checks on the raw trips: what cleaning has to remove."""
     return quality.trip_checks(raw_trips(spark, data_dir))
 
 
 def check_trip_rules_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five trip checks on clean trips computed without storing them."""
     return quality.trip_checks(_clean(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup time and CO2 never NULL in the pattern-enriched trips, per fleet."""
     return quality.check_not_null(_enriched_pattern(spark, data_dir))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw trips cleaning drops, with their copies and the rules each breaks."""
     return quality.rejected_trips(raw_trips(spark, data_dir))
 
 
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips occurring more than once, with copies and distinct payment types."""
     return quality.duplicate_trip_groups(raw_trips(spark, data_dir))
 
 
 def quality_violations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rule violations per fleet and pickup month."""
     return quality.quality_violations_by_month(raw_trips(spark, data_dir))
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose pickup month differs from the month their source file is named for."""
     return quality.misfiled_trips(_with_source(spark, data_dir))
 
 
 def source_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing times and zones, and pickup range of each monthly source file."""
     return quality.source_file_profile(_with_source(spark, data_dir))
 
 
@@ -164,22 +188,27 @@ def source_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_co2_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's highest-CO2 trip of the period."""
     return reports.largest_co2_trip(_enriched(spark, data_dir))
 
 
 def co2_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per trip and trips per fleet and pickup hour."""
     return reports.bucket_report(_enriched(spark, data_dir), "hour_of_day")
 
 
 def co2_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per trip and trips per fleet and pickup weekday (0 is Sunday)."""
     return reports.bucket_report(_enriched(spark, data_dir), "day_of_week")
 
 
 def co2_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per trip and trips per fleet and ISO week of pickup."""
     return reports.bucket_report(_enriched(spark, data_dir), "week_of_year")
 
 
 def co2_by_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per trip and trips per fleet and pickup month of year."""
     return reports.bucket_report(_enriched(spark, data_dir), "month_of_year")
 
 
@@ -195,38 +224,47 @@ def co2_by_hour_for_period(
 
 
 def bucket_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heaviest and lightest bucket per fleet and time dimension."""
     return reports.bucket_extremes(reports.all_bucket_reports(_enriched(spark, data_dir)))
 
 
 def carbon_heavy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most and least carbon-heavy pickup hour per fleet."""
     return reports.carbon_heavy_hours(_enriched(spark, data_dir))
 
 
 def rank_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four bucket reports in one result, ranked by mean CO2 within fleet and dimension."""
     return reports.rank_buckets(reports.all_bucket_reports(_enriched(spark, data_dir)))
 
 
 def co2_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total CO2 per fleet and calendar month of pickup."""
     return reports.co2_monthly_totals(_enriched(spark, data_dir))
 
 
 def co2_monthly_totals_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total CO2 per fleet and month from the pattern-enriched trips."""
     return reports.co2_monthly_totals(_enriched_pattern(spark, data_dir))
 
 
 def co2_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total CO2 per fleet and calendar year of pickup."""
     return reports.co2_yearly_totals(_enriched(spark, data_dir))
 
 
 def monthly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals on the full 120-month axis, 0.0 where a fleet had no trips."""
     return reports.monthly_gap_fill(reports.co2_monthly_totals(_enriched(spark, data_dir)))
 
 
 def monthly_co2_by_fleet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled monthly series with one column per fleet."""
     return reports.monthly_by_fleet_wide(reports.co2_monthly_totals(_enriched(spark, data_dir)))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the reports agree per fleet: trip sums and monthly against yearly totals."""
     return reports.report_reconciliation(_enriched(spark, data_dir))
 
 
