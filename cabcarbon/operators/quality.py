@@ -161,3 +161,10 @@ def source_file_profile(trips_with_source: DataFrame) -> DataFrame:
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
     )
+
+
+def check_duplicates(trips: DataFrame, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS) -> DataFrame:
+    """``cab_color, duplicate_groups``: groups of equal trips with more than one row, per fleet."""
+    groups = trip_groups(trips.select(*FLEET_TRIP_KEY))
+    counts = groups.groupBy("cab_color").agg(F.count_if(F.col("copies") > 1).alias("duplicate_groups"))
+    return per_fleet(trips.sparkSession, counts, fleets, defaults={"duplicate_groups": F.lit(0).cast("long")})

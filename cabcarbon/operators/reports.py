@@ -316,3 +316,16 @@ def monthly_trip_trend(enriched: DataFrame, period: Period = DEFAULT_PERIOD) ->
         "avg_miles",
         "avg_mph",
     )
+
+
+def order_series(monthly: DataFrame, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS) -> DataFrame:
+    """Monthly totals with ``position``: 1-based order of each fleet's months, fleets in configured order.
+
+    The order is a column, not a property of the rows, so it survives any
+    later shuffle or write.
+    """
+    order = fleet_frame(monthly.sparkSession, fleets).select("taxi_type", "fleet_order")
+    ranked = monthly.join(F.broadcast(order), "taxi_type").withColumn(
+        "position", F.row_number().over(Window.partitionBy("taxi_type").orderBy("month_start")).cast("int")
+    )
+    return ranked.select("taxi_type", "month_start", "total_co2_kg", "position")

@@ -12,13 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, Period
 from cabcarbon.operators import cleaning, enrichment, factors, profile, quality, reports
 from cabcarbon.plans import best_stage, maintenance, stages
 from cabcarbon.plans.workspace import run_dir
+from cabcarbon.sources.conform import conform_trips
 from cabcarbon.sources.factors import load_emission_factors as parse_factor_table
 from cabcarbon.sources.tables import TRIP_LAYOUTS, read_factor_table, read_layouts, read_raw_trips, table_path
+from cabcarbon.sources.trip_files import read_trip_folders
 
 # --------------------------------------------------------------------- inputs
 
@@ -383,3 +386,27 @@ def zone_co2_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_co2_per_trip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, total and mean CO2 per trip, mean miles and speed per fleet and month."""
     return reports.monthly_trip_trend(_enriched(spark, data_dir))
+
+
+def scan_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips read as trip files: listed, grouped by footer schema, conformed and concatenated."""
+    sources = [(fleet, table_path(data_dir, name)) for name, fleet in TRIP_LAYOUTS]
+    return conform_trips(read_trip_folders(spark, sources))
+
+
+def filter_month(
+    spark: SparkSession, data_dir: str, fleet: str = "yellow", year: int = 2020, month: int = 4
+) -> DataFrame:
+    """Clean trips of one fleet picked up in one calendar month (by default yellow, April 2020)."""
+    month_period = Period.month(year, month)
+    return cleaning.filter_period(_clean(spark, data_dir), month_period).where(F.col("cab_color") == fleet)
+
+
+def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of repeated raw trips per fleet."""
+    return quality.check_duplicates(raw_trips(spark, data_dir))
+
+
+def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly CO2 totals with each fleet's months numbered in calendar order."""
+    return reports.order_series(reports.co2_monthly_totals(_enriched(spark, data_dir)))
