@@ -299,12 +299,19 @@ def trip_funnel(
         F.lit(0).cast(KG_DECIMAL),
         lambda acc, x: (acc + x).cast(KG_DECIMAL),
     )
-    month = F.struct(F.col("cab_color"), pickup_month(F.col("pickup_datetime")))
-    return flagged.agg(
-        F.sum("copies").cast("long").alias("raw_rows"),
+    # Per fleet and month first (a few hundred rows), then one row: no distinct count over all trips.
+    per_month = flagged.groupBy("cab_color", pickup_month(F.col("pickup_datetime")).alias("month_start")).agg(
+        F.sum("copies").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(is_valid(rules)).alias("clean_rows"),
-        F.coalesce(F.sum(F.when(enriched, F.size("gpm"))), F.lit(0)).cast("long").alias("enriched_rows"),
-        F.count_distinct(F.when(enriched, month)).alias("fleet_months"),
-        F.coalesce(F.sum(F.when(enriched, kg)).cast("double"), F.lit(0.0)).alias("total_co2_kg"),
+        F.sum(F.when(enriched, F.size("gpm"))).alias("enriched_rows"),
+        F.sum(F.when(enriched, kg)).alias("kg"),
+    )
+    return per_month.agg(
+        F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"),
+        F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.coalesce(F.sum("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"),
+        F.coalesce(F.sum("enriched_rows"), F.lit(0)).cast("long").alias("enriched_rows"),
+        F.count_if(F.col("enriched_rows") > 0).alias("fleet_months"),
+        F.coalesce(F.sum("kg").cast("double"), F.lit(0.0)).alias("total_co2_kg"),
     )
