@@ -101,8 +101,8 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     """Write ``columns`` of ``df`` as one headed CSV file ``folder/file_name``, rows in ``order``.
 
     Spark writes a folder of part files; the report is staged in a folder of
-    its own, its one part file is moved to the final name (replacing an older
-    file whole) and the staging folder is removed.  Reports are small
+    its own, its one part file is copied over the final name (replacing an
+    older file whole) and the staging folder this call made is removed.  Reports are small
     aggregates, so one task writes each.  The rows are counted while they are
     written; a report without rows leaves no file.  Returns the data rows.
     """
@@ -121,10 +121,11 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    _, target = _hadoop_fs(spark, f"{folder}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(parts[0], target):
+    target_fs, target = _hadoop_fs(spark, f"{folder}/{file_name}")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    # Copy over any earlier report (overwrite), dropping the staged part file, then the staging folder.
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], target_fs, target, True, True, conf):
         raise RuntimeError(f"could not move the report to {folder}/{file_name}")
     fs.delete(staged, True)
     return rows

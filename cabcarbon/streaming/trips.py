@@ -11,6 +11,12 @@ provider).
 
 Reports need no watermark either: they aggregate by fleet and month or hour,
 a few hundred groups at most, and are rewritten whole on every micro-batch.
+
+Streaming de-duplication has no map-side step: all copies of a trip in one
+micro-batch meet in one task.  Bounding the micro-batch (``maxFilesPerTrigger``
+or ``maxBytesPerTrigger``) bounds that task even when one trip holds a third
+of the rows.  The per-trip copy counts of the quality checks are a streaming
+aggregation and do combine copies on the map side.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ T1 = dt.datetime(2024, 1, 7, 8, 30, 0)
 
 
 def _write(path, columns: dict) -> str:
+    """Write a made-up trip file for a test."""
     pq.write_table(pa.table(columns), path)
     return path
 

@@ -70,6 +70,7 @@ def test_half_even_edges(spark):
 
 def test_factor_csv(spark, scratch):
     path = os.path.join(scratch, "vehicle_emissions.csv")
+    # A made-up lookup file with a padded type, a padded factor and an empty factor.
     with open(path, "w") as f:
         f.write("vehicle_type,fuel_type,mpg_city,mpg_highway,co2_grams_per_mile,vehicle_year_avg\n")
         f.write("yellow_taxi,gasoline,24,31,380,2017\n")

@@ -33,6 +33,7 @@ def _file(folder, name, rows):
     )
 
 
+# Made-up trips for the tests: repeats within and across files, a late 2015 trip, NaN and -0.0 values.
 A = (T(2019, 3, 1, 8), T(2019, 3, 1, 8, 20), 1.0, 3.0, 12.5)
 B = (T(2019, 3, 2, 9), T(2019, 3, 2, 9, 10), 2.0, 1.0, 8.0)
 LATE = (T(2015, 6, 1, 7), T(2015, 6, 1, 7, 30), 1.0, 7.0, 20.0)
