@@ -138,7 +138,9 @@ def source_file_month(source_file: Column) -> Column:
 
 def misfiled_trips(trips_with_source: DataFrame) -> DataFrame:
     """Rows whose pickup month differs from their file's month, per file and pickup month."""
-    file_month = source_file_month(F.col("source_file"))
+    # Only files named for the row's own fleet count as monthly files of that fleet.
+    own_name = F.regexp_extract(F.col("source_file"), SOURCE_FILE_PATTERN, 1) == F.col("cab_color")
+    file_month = F.when(own_name, source_file_month(F.col("source_file")))
     month = pickup_month(F.col("pickup_datetime"))
     rows = trips_with_source.select(
         "cab_color", "source_file", file_month.alias("file_month"), month.alias("pickup_month")
