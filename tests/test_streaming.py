@@ -5,13 +5,15 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cabcarbon.config import YELLOW
 from cabcarbon.operators import cleaning, quality, reports
 from cabcarbon.operators.enrichment import enrich_trips
 from cabcarbon.sources.conform import conform_trips
 from cabcarbon.sources.factors import load_emission_factors
-from cabcarbon.streaming import trips as st
+from cabcarbon.streaming import trips as st_trips
 from tests.trips import factor_frame
 
 T = dt.datetime
@@ -49,7 +51,7 @@ BATCHES = [
 
 def _source(spark, folder):
     schema = spark.read.parquet(os.path.join(folder, "*.parquet")).schema
-    return [st.TripFileSource(YELLOW, folder, schema)]
+    return [st_trips.TripFileSource(YELLOW, folder, schema)]
 
 
 def _run_batches(spark, scratch, build, sink, result):
@@ -60,7 +62,7 @@ def _run_batches(spark, scratch, build, sink, result):
     for batch in BATCHES:
         for name, rows in batch:
             _file(folder, name, rows)
-        raw = st.trip_stream(spark, _source(spark, folder), max_files_per_trigger=1)
+        raw = st_trips.trip_stream(spark, _source(spark, folder), max_files_per_trigger=1)
         sink(build(raw), out, checkpoint).awaitTermination()
     batch_raw = conform_trips([(YELLOW, spark.read.parquet(folder))])
     return result(spark.read.parquet(out)), batch_raw
@@ -76,12 +78,12 @@ def _same(a, b):
 
 
 def test_stream_dedup_equals_batch(spark, scratch):
-    got, raw = _run_batches(spark, scratch, st.distinct_trip_stream, st.write_trip_table, lambda df: df)
+    got, raw = _run_batches(spark, scratch, st_trips.distinct_trip_stream, st_trips.write_trip_table, lambda df: df)
     _same(got, cleaning.dedup_trips(raw))
 
 
 def test_stream_clean_equals_batch(spark, scratch):
-    got, raw = _run_batches(spark, scratch, st.clean_trip_stream, st.write_trip_table, lambda df: df)
+    got, raw = _run_batches(spark, scratch, st_trips.clean_trip_stream, st_trips.write_trip_table, lambda df: df)
     _same(got, cleaning.clean_trips(raw))
 
 
@@ -90,9 +92,9 @@ def test_stream_monthly_totals_equal_batch(spark, scratch):
     got, raw = _run_batches(
         spark,
         scratch,
-        lambda raw: st.monthly_co2_stream(st.enriched_trip_stream(raw, lookup)),
-        st.write_complete_report,
-        st.monthly_co2_result,
+        lambda raw: st_trips.monthly_co2_stream(st_trips.enriched_trip_stream(raw, lookup)),
+        st_trips.write_complete_report,
+        st_trips.monthly_co2_result,
     )
     _same(got, reports.co2_monthly_totals(enrich_trips(cleaning.clean_trips(raw), lookup)))
 
@@ -104,9 +106,39 @@ def test_stream_checks_equal_batch(spark, scratch):
     for batch in BATCHES:
         for name, rows in batch:
             _file(folder, name, rows)
-        raw = st.trip_stream(spark, _source(spark, folder), max_files_per_trigger=1)
-        st.write_complete_report(st.row_check_stream(raw), f"{root}/rows", f"{root}/cp_rows").awaitTermination()
-        st.write_repeated_trips(st.trip_copy_stream(raw), f"{root}/rep", f"{root}/cp_rep").awaitTermination()
-    got = st.check_result(spark, spark.read.parquet(f"{root}/rows"), spark.read.parquet(f"{root}/rep"))
+        raw = st_trips.trip_stream(spark, _source(spark, folder), max_files_per_trigger=1)
+        st_trips.write_complete_report(st_trips.row_check_stream(raw), f"{root}/rows", f"{root}/cp_rows").awaitTermination()
+        st_trips.write_repeated_trips(st_trips.trip_copy_stream(raw), f"{root}/rep", f"{root}/cp_rep").awaitTermination()
+    got = st_trips.check_result(spark, spark.read.parquet(f"{root}/rows"), spark.read.parquet(f"{root}/rep"))
     batch_raw = conform_trips([(YELLOW, spark.read.parquet(folder))])
     _same(got, quality.trip_checks(batch_raw))
+
+
+POOL = [A, B, LATE, ZERO, NAN_TRIP, (T(2020, 4, 1, 8), T(2020, 4, 1, 8, 5), 3.0, 0.5, 6.0)]
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    rows=st.lists(st.sampled_from(range(len(POOL))), min_size=1, max_size=12),
+    cuts=st.lists(st.integers(min_value=1, max_value=4), min_size=1, max_size=4),
+    per_trigger=st.integers(min_value=1, max_value=3),
+)
+def test_any_arrival_gives_the_batch_result(spark, tmp_path_factory, rows, cuts, per_trigger):
+    root = str(tmp_path_factory.mktemp("arrival"))
+    folder, out, checkpoint = os.path.join(root, "in"), os.path.join(root, "out"), os.path.join(root, "cp")
+    os.makedirs(folder)
+    # Split the made-up rows into files of the drawn sizes; files arrive one group per run.
+    files, start = [], 0
+    for size in cuts * 4:
+        if start >= len(rows):
+            break
+        files.append([POOL[i] for i in rows[start : start + size]])
+        start += size
+    if start < len(rows):
+        files.append([POOL[i] for i in rows[start:]])
+    for n, group in enumerate(files):
+        _file(folder, f"yellow_tripdata_part-{n:03d}.parquet", group)
+        raw = st_trips.trip_stream(spark, _source(spark, folder), max_files_per_trigger=per_trigger)
+        st_trips.write_trip_table(st_trips.clean_trip_stream(raw), out, checkpoint).awaitTermination()
+    batch_raw = conform_trips([(YELLOW, spark.read.parquet(folder))])
+    _same(spark.read.parquet(out), cleaning.clean_trips(batch_raw))
