@@ -7,10 +7,15 @@
     python -m cabcarbon enrich --warehouse /shared/wh [--policy pattern]
     python -m cabcarbon report --warehouse /shared/wh
     python -m cabcarbon rebuild-month --warehouse /shared/wh --fleet yellow --year 2020 --month 4
+    python -m cabcarbon stream --yellow /incoming/yellow --green /incoming/green \
+        --factors /raw/vehicle_emissions.csv --warehouse /shared/wh [--once]
 
 ``--tables`` names a data folder holding the trip layouts and the lookup as
 Parquet tables; ``--yellow``/``--green``/``--factors`` name folders of monthly
-trip files and a lookup CSV instead.  The session comes from the environment
+trip files and a lookup CSV instead.  ``stream`` keeps enriching trip files as
+they arrive in the fleet folders (one layout per folder) into the warehouse's
+``enriched_trips_stream`` table, until stopped or, with ``--once``, until the
+files present are done; its checkpoint lets it resume where it stopped.  The session comes from the environment
 (``spark-submit`` settings); see :func:`cabcarbon.plans.tuning.cluster_settings`.
 """
 
@@ -23,8 +28,10 @@ from pyspark.sql import SparkSession
 
 from cabcarbon.config import DEFAULT_FLEETS, GREEN, YELLOW
 from cabcarbon.plans import maintenance, stages
+from cabcarbon.sources.factors import load_emission_factors
 from cabcarbon.sources.tables import read_factor_table, read_layouts
 from cabcarbon.sources.trip_files import read_trip_folders
+from cabcarbon.streaming.trips import TripFileSource, enriched_trip_stream, trip_stream, write_enriched_table
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, warehouse: stages.Warehouse) -> None:
@@ -55,9 +62,26 @@ def _report(spark: SparkSession, warehouse: stages.Warehouse) -> None:
     stages.report(spark, warehouse.enriched_table(spark), warehouse.reports).show(truncate=False)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace, warehouse: stages.Warehouse) -> None:
+    sources = [
+        TripFileSource(fleet, folder, spark.read.parquet(folder).schema)
+        for fleet, folder in ((YELLOW, args.yellow), (GREEN, args.green))
+        if folder
+    ]
+    lookup = load_emission_factors(spark.read.option("header", True).csv(args.factors))
+    enriched = enriched_trip_stream(trip_stream(spark, sources, max_files_per_trigger=args.files_per_batch), lookup)
+    query = write_enriched_table(
+        enriched,
+        f"{warehouse.root}/enriched_trips_stream",
+        f"{warehouse.root}/_checkpoints/enriched_trips_stream",
+        available_now=args.once,
+    )
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cabcarbon", description="Taxi trip CO2 pipeline on Spark")
-    parser.add_argument("step", choices=["all", "load", "clean", "enrich", "report", "rebuild-month"])
+    parser.add_argument("step", choices=["all", "load", "clean", "enrich", "report", "rebuild-month", "stream"])
     parser.add_argument("--warehouse", required=True, help="root folder of the stored stage tables")
     parser.add_argument("--tables", help="data folder with the trip layouts and the lookup as Parquet tables")
     parser.add_argument("--yellow", help="folder of yellow monthly trip files")
@@ -67,11 +91,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--fleet", choices=[f.name for f in DEFAULT_FLEETS])
     parser.add_argument("--year", type=int)
     parser.add_argument("--month", type=int)
+    parser.add_argument("--once", action="store_true", help="stream: stop when the files present are done")
+    parser.add_argument("--files-per-batch", type=int, default=4, help="stream: trip files per micro-batch")
     args = parser.parse_args(argv)
     if args.step in ("all", "load") and not (args.tables or (args.factors and (args.yellow or args.green))):
         parser.error("loading needs --tables, or --factors with --yellow and/or --green")
     if args.step == "rebuild-month" and not (args.fleet and args.year and args.month):
         parser.error("rebuild-month needs --fleet, --year and --month")
+    if args.step == "stream" and not (args.factors and (args.yellow or args.green)):
+        parser.error("stream needs --factors with --yellow and/or --green")
 
     spark = SparkSession.builder.appName(f"cabcarbon-{args.step}").getOrCreate()
     warehouse = stages.Warehouse(args.warehouse.rstrip("/"))
@@ -83,6 +111,8 @@ def main(argv: list[str] | None = None) -> int:
         _enrich(spark, args, warehouse)
     if args.step in ("all", "report"):
         _report(spark, warehouse)
+    if args.step == "stream":
+        _stream(spark, args, warehouse)
     if args.step == "rebuild-month":
         fleet = {f.name: f for f in DEFAULT_FLEETS}[args.fleet]
         rows = maintenance.rebuild_enriched_month(
