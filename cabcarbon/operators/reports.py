@@ -53,34 +53,65 @@ def bucket_report(enriched: DataFrame, dimension: str, period: Period = DEFAULT_
     return agg.select("taxi_type", "bucket", _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"), "trips")
 
 
-def all_bucket_reports(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The four bucket reports from one scan: ``taxi_type, dimension, bucket, avg_co2, trips``.
+def _grouped_by_sets(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``taxi_type, grouping, <keys>, kg, trips`` for the grouping sets (fleet, key) of each key.
 
-    A grouping-sets aggregation feeds each trip to the four groupings at once,
-    so the enriched trips are read a single time.
+    One scan feeds every trip to all sets at once; ``grouping`` names the key
+    a row was grouped by (the other keys are NULL on it).
     """
-    trips = report_trips(enriched, period).select("taxi_type", "trip_co2_kgs", *DIMENSIONS)
-    grouped = trips.groupingSets([["taxi_type", d] for d in DIMENSIONS], "taxi_type", *DIMENSIONS).agg(
+    grouped = trips.groupingSets([["taxi_type", k] for k in keys], "taxi_type", *keys).agg(
         _sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid")
     )
     # grouping_id has one bit per grouping column (last column lowest); the set
-    # that groups by dimension i leaves the bits of the other three set.
-    n = len(DIMENSIONS)
-    dimension = F.lit(None).cast("string")
-    bucket = F.lit(None).cast("int")
-    for i, d in enumerate(DIMENSIONS):
+    # that groups by key i leaves the bits of the other keys set.
+    n = len(keys)
+    name = F.lit(None).cast("string")
+    for i, k in enumerate(keys):
         gid = sum(1 << (n - 1 - j) for j in range(n) if j != i)
-        dimension = F.when(F.col("gid") == gid, F.lit(d)).otherwise(dimension)
-        bucket = F.when(F.col("gid") == gid, F.col(d).cast("int")).otherwise(bucket)
-    return grouped.select(
+        name = F.when(F.col("gid") == gid, F.lit(k)).otherwise(name)
+    return grouped.select("taxi_type", name.alias("grouping"), *keys, "kg", "trips")
+
+
+def report_aggregates(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The four bucket reports and the monthly totals as one small aggregate, from one scan.
+
+    ``taxi_type, grouping, hour_of_day, day_of_week, week_of_year,
+    month_of_year, month_start, kg, trips``; see :func:`buckets_of` and
+    :func:`monthly_of`.
+    """
+    trips = report_trips(enriched, period).select(
+        "taxi_type", "trip_co2_kgs", *DIMENSIONS, pickup_month(F.col("pickup_datetime")).alias("month_start")
+    )
+    return _grouped_by_sets(trips, list(DIMENSIONS) + ["month_start"])
+
+
+def buckets_of(aggregates: DataFrame) -> DataFrame:
+    """``taxi_type, dimension, bucket, avg_co2, trips`` from :func:`report_aggregates`."""
+    bucket = F.lit(None).cast("int")
+    for d in DIMENSIONS:
+        bucket = F.when(F.col("grouping") == d, F.col(d).cast("int")).otherwise(bucket)
+    return aggregates.where(F.col("grouping").isin(*DIMENSIONS)).select(
         "taxi_type",
-        dimension.alias("dimension"),
+        F.col("grouping").alias("dimension"),
         bucket.alias("bucket"),
         _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
         "trips",
     )
 
 
+def monthly_of(aggregates: DataFrame) -> DataFrame:
+    """``taxi_type, month_start, total_co2_kg`` from :func:`report_aggregates`."""
+    return aggregates.where(F.col("grouping") == "month_start").select(
+        "taxi_type", "month_start", F.col("kg").cast("double").alias("total_co2_kg")
+    )
+
+
+def all_bucket_reports(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The four bucket reports from one scan: ``taxi_type, dimension, bucket, avg_co2, trips``."""
+    trips = report_trips(enriched, period).select("taxi_type", "trip_co2_kgs", *DIMENSIONS)
+    return buckets_of(_grouped_by_sets(trips, list(DIMENSIONS)))
+
+
 def rank_buckets(buckets: DataFrame) -> DataFrame:
     """Add ``position``: 1 for the heaviest bucket of each fleet and dimension, ties to the lower bucket."""
     w = Window.partitionBy("taxi_type", "dimension").orderBy(F.desc("avg_co2"), F.asc("bucket"))
@@ -235,12 +266,8 @@ def report_reconciliation(
         pickup_month(F.col("pickup_datetime")).alias("month_start"),
         F.year("pickup_datetime").alias("year"),
     )
-    grouped = trips.groupingSets([["taxi_type", k] for k in keys], "taxi_type", *keys).agg(
-        _sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("gid")
-    )
-    n = len(keys)
-    gid_of = {k: sum(1 << (n - 1 - j) for j in range(n) if j != i) for i, k in enumerate(keys)}
-    in_set = {k: F.col("gid") == gid_of[k] for k in keys}
+    grouped = _grouped_by_sets(trips, keys)
+    in_set = {k: F.col("grouping") == k for k in keys}
     sums = grouped.groupBy("taxi_type").agg(
         *[F.sum(F.when(in_set[d], F.col("trips"))).alias(d) for d in DIMENSIONS],
         # Each monthly or yearly report row is a double; the checks add those rows up.

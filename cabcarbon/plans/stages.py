@@ -200,15 +200,18 @@ def report(
     is not written.  The four bucket reports come from one grouping-sets scan.
     """
     order = fleet_frame(spark, fleets).select("taxi_type", "fleet_order")
-    # A few hundred rows feeding four files: computed once and kept in memory.
-    buckets = reports.all_bucket_reports(enriched, period).join(F.broadcast(order), "taxi_type").cache()
+    # The bucket reports and monthly totals come from one scan of the enriched
+    # trips into a few hundred rows, kept in memory for the five files they feed.
+    aggregates = reports.report_aggregates(enriched, period).cache()
+    buckets = reports.buckets_of(aggregates).join(F.broadcast(order), "taxi_type")
+    largest = reports.largest_co2_trip(enriched, period)
     bucket_cols = ["taxi_type", "bucket", "avg_co2", "trips"]
     planned = [
         (
             REPORT_FILES[0],
-            reports.largest_co2_trip(enriched, period).join(F.broadcast(order), "taxi_type"),
+            largest.join(F.broadcast(order), "taxi_type"),
             [F.col("fleet_order")],
-            [f.name for f in reports.largest_co2_trip(enriched, period).schema.fields],
+            largest.columns,
         )
     ]
     for file_name, dimension in zip(REPORT_FILES[1:5], reports.DIMENSIONS):
@@ -223,7 +226,7 @@ def report(
     planned.append(
         (
             REPORT_FILES[5],
-            reports.co2_monthly_totals(enriched, period).join(F.broadcast(order), "taxi_type"),
+            reports.monthly_of(aggregates).join(F.broadcast(order), "taxi_type"),
             [F.col("fleet_order"), F.asc("month_start")],
             ["taxi_type", "month_start", "total_co2_kg"],
         )
@@ -233,5 +236,5 @@ def report(
         rows = write_single_csv(df, folder, file_name, sort, columns)
         if rows:
             written.append((file_name, rows))
-    buckets.unpersist()
+    aggregates.unpersist()
     return spark.createDataFrame(written, "report_file string, data_rows bigint")
