@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,17 @@ def schema_key(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((f.name.lower(), f.dataType.simpleString()) for f in schema.fields))
 
 
+# Footers read at once when grouping many files by schema.
+FOOTER_READERS = 16
+
+
 def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[tuple, list[str]]:
+    """Paths grouped by footer schema; footers are read concurrently, groups keep path order."""
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        keys = list(pool.map(lambda path: schema_key(spark, path), paths))
     groups: dict[tuple, list[str]] = {}
-    for path in paths:
-        groups.setdefault(schema_key(spark, path), []).append(path)
+    for path, key in zip(paths, keys):
+        groups.setdefault(key, []).append(path)
     return groups
 
 
