@@ -52,7 +52,3 @@ def per_fleet(
         out.append(col.alias(name))
     return joined.select(*out)
 
-
-def fleet_name_to_report(col: Column) -> Column:
-    """``yellow`` -> ``YELLOW``."""
-    return F.upper(col)

@@ -80,10 +80,6 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*ENRICHED_COLUMNS, "month_start")
 
 
-def empty_enriched(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ENRICHED_SCHEMA)
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
