@@ -14,6 +14,8 @@ is collapsed before the shuffle, so a hot trip never lands whole on one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,16 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 
 def filter_period(df: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Rows picked up within the period."""
-    return df.where(in_period(period))
+    """Rows picked up within the period.
+
+    On a table partitioned by pickup ``month_start`` the months of the period
+    are selected too, which prunes partition folders before any file is read.
+    """
+    rows = df.where(in_period(period))
+    if "month_start" in df.columns:
+        first_month = dt.date(period.start.year, period.start.month, 1)
+        rows = rows.where((F.col("month_start") >= F.lit(first_month)) & (F.col("month_start") < F.lit(period.end)))
+    return rows
 
 
 def filter_plausible(

@@ -48,7 +48,7 @@ def enrich_with_factors(clean: DataFrame, fleet_factors: DataFrame, period: Peri
 
     A fleet with several factor rows yields one enriched row per factor.
     """
-    trips = filter_period(clean.select(*CLEAN_COLUMNS), period)
+    trips = filter_period(clean, period).select(*CLEAN_COLUMNS)
     joined = join_dimension(trips, fleet_factors.select("cab_color", "co2_grams_per_mile"), ["cab_color"])
     return add_features(joined)
 
@@ -94,7 +94,7 @@ def factor_policy_comparison(
     per_fleet_factors = exact.join(pattern_factor_lookup(factors, fleets), "cab_color", "left").select(
         "cab_color", "exact_factors", F.col("co2_grams_per_mile").alias("pattern_factor")
     )
-    trips = filter_period(clean.select("cab_color", "pickup_datetime", "trip_distance"), period)
+    trips = filter_period(clean, period).select("cab_color", "pickup_datetime", "trip_distance")
     joined = join_dimension(trips, per_fleet_factors, ["cab_color"])
     miles = F.col("trip_distance")
     exact_kg_of_trip = F.aggregate(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
 from cabcarbon.functions.numeric import KG_DECIMAL, canonical_double, exact_kg
 from cabcarbon.functions.time import pickup_month
-from cabcarbon.operators.cleaning import filter_plausible, in_period, is_valid
+from cabcarbon.operators.cleaning import filter_period, filter_plausible, in_period, is_valid
 from cabcarbon.operators.enrichment import trip_co2_kgs
 from cabcarbon.operators.factors import exact_factor_lookup
 from cabcarbon.operators.joins import join_dimension
@@ -112,7 +112,7 @@ def fleet_month_funnel(
 def monthly_row_counts(clean: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """``cab_color, month_start, trip_rows``: clean trips of the period per pickup month."""
     return (
-        clean.where(in_period(period))
+        filter_period(clean, period)
         .groupBy("cab_color", pickup_month(F.col("pickup_datetime")).alias("month_start"))
         .agg(F.count(F.lit(1)).alias("trip_rows"))
     )

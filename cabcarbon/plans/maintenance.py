@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, FleetSpec, Period
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators import enrichment
-from cabcarbon.operators.cleaning import in_period
+from cabcarbon.operators.cleaning import filter_period
 from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cabcarbon.sources.conform import MissingTimestampColumn, conform_layout
 from cabcarbon.sources.trip_files import group_by_schema
@@ -91,7 +91,9 @@ def resumable_enrich(
     a long backfill proceed in steps.  Returns the stored table.
     """
     spark = clean.sparkSession
-    trips = clean.where(in_period(period)).withColumn("month_start", pickup_month(F.col("pickup_datetime")))
+    trips = filter_period(clean, period)
+    if "month_start" not in trips.columns:
+        trips = trips.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
     # One row per fleet-month with trips: at most fleets x months rows.
     wanted = trips.groupBy("cab_color", "month_start").agg(F.count(F.lit(1)).alias("trip_rows"))
     done = _read_ledger(spark, ledger_path, _LEDGER_SCHEMA).select("cab_color", "month_start")
@@ -100,7 +102,7 @@ def resumable_enrich(
     for year in years[: max_years if max_years is not None else len(years)]:
         year_period = Period(dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
         todo = remaining.where(F.year("month_start") == year)
-        year_trips = trips.where(in_period(year_period)).join(
+        year_trips = filter_period(trips, year_period).join(
             F.broadcast(todo.select("cab_color", "month_start")), ["cab_color", "month_start"], "left_semi"
         )
         enriched = enrichment.enrich_trips(year_trips.drop("month_start"), factors, fleets, year_period, fallback)

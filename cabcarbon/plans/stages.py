@@ -21,7 +21,14 @@ from cabcarbon.operators.fleets import fleet_frame
 from cabcarbon.schema import CLEAN_SCHEMA, FACTOR_SCHEMA, RAW_SCHEMA
 from cabcarbon.sources.conform import conform_trips
 from cabcarbon.sources.factors import load_emission_factors
-from cabcarbon.sources.writers import read_enriched, write_enriched, write_single_csv, write_table
+from cabcarbon.sources.writers import (
+    read_clean,
+    read_enriched,
+    write_clean,
+    write_enriched,
+    write_single_csv,
+    write_table,
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +68,8 @@ class Warehouse:
         return spark.read.schema(FACTOR_SCHEMA).parquet(self.factors)
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(CLEAN_SCHEMA).parquet(self.clean)
+        """Clean trips, with the ``month_start`` partition column for month and year pruning."""
+        return read_clean(spark, self.clean)
 
     def enriched_table(self, spark: SparkSession) -> DataFrame:
         return read_enriched(spark, self.enriched).drop("month_start")
@@ -118,13 +126,13 @@ def clean(
     """
     raw_seen, clean_seen = Observation("raw_rows"), Observation("clean_rows")
     raw = warehouse.read_raw(spark).observe(raw_seen, *_fleet_counts(fleets))
-    write_table(cleaning.clean_trips(raw, rules).observe(clean_seen, *_fleet_counts(fleets)), warehouse.clean)
+    write_clean(cleaning.clean_trips(raw, rules).observe(clean_seen, *_fleet_counts(fleets)), warehouse.clean)
     raw_rows, clean_rows = _observed(raw_seen, fleets), _observed(clean_seen, fleets)
     counts = spark.createDataFrame(
         [(f.name, raw_rows[f.name], clean_rows[f.name]) for f in fleets],
         "cab_color string, raw_rows bigint, clean_rows bigint",
     )
-    stored = warehouse.read_clean(spark)
+    stored = warehouse.read_clean(spark).drop("month_start")
     return CleanResult(stored, counts, quality.trip_checks(stored, fleets, rules))
 
 

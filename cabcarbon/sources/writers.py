@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from cabcarbon.functions.time import pickup_month
-from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from cabcarbon.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (Parquet)."""
@@ -60,15 +60,44 @@ def write_enriched(df: DataFrame, path: str) -> None:
         df.sparkSession.createDataFrame([], stored_enriched_schema()).write.mode("append").parquet(path)
 
 
+def write_clean(df: DataFrame, path: str) -> None:
+    """Replace the clean trip table, partitioned by ``cab_color`` and pickup ``month_start``.
+
+    Jobs that work a month or a year at a time then read only those folders.
+    """
+    staged = _with_month(df.select(*CLEAN_COLUMNS))
+    (
+        rebalance_by_month(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("cab_color", "month_start")
+        .parquet(path)
+    )
+    if not _has_partition_folders(df.sparkSession, path):
+        # No trip is clean: leave a schema-only file so the table still has its columns.
+        df.sparkSession.createDataFrame([], _stored_schema(CLEAN_SCHEMA)).write.mode("append").parquet(path)
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean trips in canonical column order, plus the ``month_start`` partition column."""
+    stored = spark.read.schema(_stored_schema(CLEAN_SCHEMA)).option("basePath", path).parquet(path)
+    return stored.select(*CLEAN_COLUMNS, "month_start")
+
+
 def write_enriched_partition(df: DataFrame, path: str, fleet: str, month_start) -> None:
     """Overwrite one fleet-month partition folder with ``df`` (which may be empty)."""
     data_columns = [c for c in ENRICHED_COLUMNS if c != "cab_color"]
     df.select(*data_columns).write.mode("overwrite").parquet(partition_path(path, fleet, month_start))
 
 
+def _stored_schema(schema: StructType) -> StructType:
+    """A table's schema as stored partitioned: data columns, then ``cab_color`` and ``month_start``."""
+    fields = [f for f in schema.fields if f.name != "cab_color"]
+    return StructType(fields + [schema["cab_color"], StructField("month_start", DateType(), True)])
+
+
 def stored_enriched_schema() -> StructType:
-    fields = [f for f in ENRICHED_SCHEMA.fields if f.name != "cab_color"]
-    return StructType(fields + [ENRICHED_SCHEMA["cab_color"], StructField("month_start", DateType(), True)])
+    return _stored_schema(ENRICHED_SCHEMA)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

@@ -107,3 +107,19 @@ def test_stage_jobs_count_while_writing(spark, scratch):
     # A rerun replaces the tables instead of adding rows.
     stages.clean(spark, warehouse)
     assert stages.enrich(spark, warehouse).enriched.count() == 9
+
+
+def test_clean_table_prunes_months(spark, scratch):
+    from cabcarbon.config import Period
+    from cabcarbon.operators.cleaning import filter_period
+    from cabcarbon.sources.writers import read_clean, write_clean
+
+    clean, _ = _inputs(spark)
+    path = os.path.join(scratch, "clean")
+    write_clean(clean, path)
+    stored = read_clean(spark, path)
+    assert _rows(stored.drop("month_start")) == _rows(clean)
+    january = filter_period(stored, Period.month(2024, 1))
+    plan = january._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_start" in plan
+    assert january.count() == 3
