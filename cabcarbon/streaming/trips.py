@@ -127,10 +127,15 @@ def write_trip_table(stream: DataFrame, path: str, checkpoint: str, *, available
 def write_enriched_table(
     stream: DataFrame, path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Append enriched trips to a table partitioned by fleet and pickup month."""
+    """Append enriched trips to a table partitioned by fleet and pickup month.
+
+    Each micro-batch is first grouped by fleet-month, so it adds one file per
+    fleet-month it touches instead of one per task and fleet-month.
+    """
     staged = stream.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
     writer = (
-        staged.writeStream.format("parquet")
+        staged.repartition("cab_color", "month_start")
+        .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("cab_color", "month_start")
         .option("path", path)
