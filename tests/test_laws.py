@@ -123,3 +123,20 @@ def test_exact_median_matches_sorting(spark, values):
         s = sorted(vals)
         n = len(s)
         assert got[g] == (s[(n - 1) // 2] + s[n // 2]) / 2
+
+
+def test_no_python_runs_in_any_lazy_query(spark, data_dir):
+    from tests.test_reference_sql import STORING
+
+    lazy = [
+        name
+        for name in dir(on_tables)
+        if not name.startswith("_")
+        and callable(getattr(on_tables, name))
+        and getattr(getattr(on_tables, name), "__module__", "") == on_tables.__name__
+        and name not in STORING
+    ]
+    assert len(lazy) > 40
+    for name in lazy:
+        text = getattr(on_tables, name)(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in text and "PythonUDF" not in text and "FlatMapGroupsInPandas" not in text, name
