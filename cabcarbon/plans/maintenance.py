@@ -97,11 +97,15 @@ def resumable_enrich(
     # One row per fleet-month with trips: at most fleets x months rows.
     wanted = trips.groupBy("cab_color", "month_start").agg(F.count(F.lit(1)).alias("trip_rows"))
     done = _read_ledger(spark, ledger_path, _LEDGER_SCHEMA).select("cab_color", "month_start")
-    remaining = wanted.join(done, ["cab_color", "month_start"], "left_anti")
-    years = sorted({r["month_start"].year for r in remaining.select("month_start").distinct().collect()})
+    # Computed once: at most one row per fleet and month of the period.
+    remaining = wanted.join(done, ["cab_color", "month_start"], "left_anti").collect()
+    years = sorted({r["month_start"].year for r in remaining})
     for year in years[: max_years if max_years is not None else len(years)]:
         year_period = Period(dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
-        todo = remaining.where(F.year("month_start") == year)
+        todo = spark.createDataFrame(
+            [(r["cab_color"], r["month_start"], r["trip_rows"]) for r in remaining if r["month_start"].year == year],
+            _LEDGER_SCHEMA,
+        )
         year_trips = filter_period(trips, year_period).join(
             F.broadcast(todo.select("cab_color", "month_start")), ["cab_color", "month_start"], "left_semi"
         )
