@@ -138,3 +138,24 @@ def test_empty_enriched_table_keeps_its_schema(spark, scratch):
     stored = spark.read.parquet(path)
     assert stored.count() == 0
     assert set(ENRICHED_SCHEMA.fieldNames()) <= set(stored.columns)
+
+
+def test_incremental_guard_remembers_earlier_files(spark, scratch):
+    folder = os.path.join(scratch, "yellow")
+    os.makedirs(folder)
+    _write(
+        os.path.join(folder, "yellow_tripdata_2016-01.parquet"),
+        {"tpep_pickup_datetime": [T0], "tpep_dropoff_datetime": [T1]},
+    )
+    raw_path, ledger = os.path.join(scratch, "raw"), os.path.join(scratch, "ledger")
+    incremental_load(spark, [(YELLOW, folder)], raw_path, ledger)
+    # A later file lacks the pickup column, as one monthly file does: its pickups are NULL.
+    _write(os.path.join(folder, "yellow_tripdata_2016-02.parquet"), {"tpep_dropoff_datetime": [T1, T1]})
+    raw = incremental_load(spark, [(YELLOW, folder)], raw_path, ledger)
+    assert sorted(r.pickup_datetime is None for r in raw.collect()) == [False, True, True]
+    # A fleet whose files never had the column fails, naming it.
+    other = os.path.join(scratch, "green")
+    os.makedirs(other)
+    _write(os.path.join(other, "green_tripdata_2016-01.parquet"), {"lpep_dropoff_datetime": [T1]})
+    with pytest.raises(MissingTimestampColumn, match="lpep_pickup_datetime"):
+        incremental_load(spark, [(GREEN, other)], os.path.join(scratch, "raw2"), os.path.join(scratch, "ledger2"))
