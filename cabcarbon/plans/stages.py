@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
@@ -75,14 +75,15 @@ class Warehouse:
         return read_enriched(spark, self.enriched).drop("month_start")
 
 
-def _fleet_counts(fleets: Sequence[FleetSpec]) -> list[Column]:
-    """Row counts per fleet, observed while a table is written (no second scan)."""
-    return [F.count_if(F.col("cab_color") == f.name).alias(f.name) for f in fleets]
+def _fleet_counts(spark: SparkSession, table: DataFrame, fleets: Sequence[FleetSpec]) -> dict[str, int]:
+    """Rows per fleet of a stored table (only ``cab_color`` is read; a few rows reach the driver).
 
-
-def _observed(observation: Observation, fleets: Sequence[FleetSpec]) -> dict[str, int]:
-    values = observation.get
-    return {f.name: int(values[f.name]) for f in fleets}
+    Counted by an aggregation over what was written rather than by metrics
+    observed during the write: a stage rerun after a lost executor could
+    report observed metrics twice.
+    """
+    counts = {r["cab_color"]: r["n"] for r in table.groupBy("cab_color").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {f.name: int(counts.get(f.name, 0)) for f in fleets}
 
 
 @dataclass(frozen=True)
@@ -119,20 +120,15 @@ def clean(
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> CleanResult:
-    """Store distinct valid trips; count raw and clean rows; run the five checks on the stored table.
-
-    Raw and clean rows per fleet are observed during the one job that writes
-    the clean table.
-    """
-    raw_seen, clean_seen = Observation("raw_rows"), Observation("clean_rows")
-    raw = warehouse.read_raw(spark).observe(raw_seen, *_fleet_counts(fleets))
-    write_clean(cleaning.clean_trips(raw, rules).observe(clean_seen, *_fleet_counts(fleets)), warehouse.clean)
-    raw_rows, clean_rows = _observed(raw_seen, fleets), _observed(clean_seen, fleets)
+    """Store distinct valid trips; count raw and clean rows; run the five checks on the stored table."""
+    raw = warehouse.read_raw(spark)
+    write_clean(cleaning.clean_trips(raw, rules), warehouse.clean)
+    stored = warehouse.read_clean(spark).drop("month_start")
+    raw_rows, clean_rows = _fleet_counts(spark, raw, fleets), _fleet_counts(spark, stored, fleets)
     counts = spark.createDataFrame(
         [(f.name, raw_rows[f.name], clean_rows[f.name]) for f in fleets],
         "cab_color string, raw_rows bigint, clean_rows bigint",
     )
-    stored = warehouse.read_clean(spark).drop("month_start")
     return CleanResult(stored, counts, quality.trip_checks(stored, fleets, rules))
 
 
@@ -153,13 +149,9 @@ def enrich(
     """Store trips enriched with the exact factor, partitioned by fleet and pickup month."""
     stored_clean = warehouse.read_clean(spark)
     enriched = enrichment.enrich_trips(stored_clean, warehouse.read_factors(spark), fleets, period, fallback)
-    seen = Observation("enriched_rows")
-    write_enriched(enriched.observe(seen, *_fleet_counts(fleets)), warehouse.enriched)
-    return EnrichResult(
-        read_enriched(spark, warehouse.enriched).drop("month_start"),
-        profile.monthly_row_counts(stored_clean, period),
-        _observed(seen, fleets),
-    )
+    write_enriched(enriched, warehouse.enriched)
+    stored = read_enriched(spark, warehouse.enriched).drop("month_start")
+    return EnrichResult(stored, profile.monthly_row_counts(stored_clean, period), _fleet_counts(spark, stored, fleets))
 
 
 @dataclass(frozen=True)

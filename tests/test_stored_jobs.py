@@ -86,7 +86,7 @@ def test_month_filter_prunes_partitions(spark, scratch):
     assert one.count() == 2
 
 
-def test_stage_jobs_count_while_writing(spark, scratch):
+def test_stage_jobs_count_their_rows(spark, scratch):
     from cabcarbon.schema import RAW_COLUMNS
 
     warehouse = stages.Warehouse(os.path.join(scratch, "wh"))
