@@ -356,3 +356,25 @@ def order_series(monthly: DataFrame, fleets: Sequence[FleetSpec] = DEFAULT_FLEET
         "position", F.row_number().over(Window.partitionBy("taxi_type").orderBy("month_start")).cast("int")
     )
     return ranked.select("taxi_type", "month_start", "total_co2_kg", "position")
+
+
+def zone_pair_co2_totals(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """``taxi_type, pu_location_id, do_location_id, trips, total_co2_kg, avg_co2`` per zone pair.
+
+    The corridors that emit most.  Zone codes are bounded (a few hundred per
+    side), so the result stays small however many trips there are, and the
+    aggregation combines on the map side before its one shuffle.
+    """
+    agg = (
+        report_trips(enriched, period)
+        .groupBy("taxi_type", "pu_location_id", "do_location_id")
+        .agg(_sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"))
+    )
+    return agg.select(
+        "taxi_type",
+        "pu_location_id",
+        "do_location_id",
+        "trips",
+        F.col("kg").cast("double").alias("total_co2_kg"),
+        _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
+    )

@@ -410,3 +410,8 @@ def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly CO2 totals with each fleet's months numbered in calendar order."""
     return reports.order_series(reports.co2_monthly_totals(_enriched(spark, data_dir)))
+
+
+def co2_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, total and mean CO2 per fleet for each pickup and dropoff zone pair."""
+    return reports.zone_pair_co2_totals(_enriched(spark, data_dir))
