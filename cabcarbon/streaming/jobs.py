@@ -4,8 +4,10 @@ Each job streams the folder's trip layouts (one file source per layout,
 ``maxFilesPerTrigger`` 1 so files arrive one micro-batch at a time), keeps its
 checkpoint and output in a new run folder under the session's shared
 checkpoint folder, runs with an ``availableNow`` trigger, and returns the
-stored result once the stream is drained.  Rerunning a job on the same
-checkpoint resumes it: files already processed are not read again.
+stored result once the stream is drained.  A long-running stream built from
+:mod:`cabcarbon.streaming.trips` (as ``python -m cabcarbon stream`` does)
+keeps one checkpoint and resumes from it: files already processed are not
+read again.
 """
 
 from __future__ import annotations
