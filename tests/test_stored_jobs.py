@@ -123,3 +123,17 @@ def test_clean_table_prunes_months(spark, scratch):
     plan = january._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_start" in plan
     assert january.count() == 3
+
+
+def test_csv_timestamps_show_fractions_only_when_present(spark, scratch):
+    from cabcarbon.sources.writers import write_single_csv
+
+    # Made-up report rows: one whole-second time and one with a fraction.
+    df = spark.createDataFrame([("a", "2015-01-25 01:39:43"), ("b", "2024-03-01 00:00:00.9")], "k string, t string")
+    df = df.select("k", F.col("t").cast("timestamp_ntz").alias("t"))
+    folder = os.path.join(scratch, "out")
+    assert write_single_csv(df, folder, "times.csv", [F.col("k")], ["k", "t"]) == 2
+    with open(os.path.join(folder, "times.csv")) as f:
+        assert list(csv.reader(f)) == [["k", "t"], ["a", "2015-01-25 01:39:43"], ["b", "2024-03-01 00:00:00.900000"]]
+    assert write_single_csv(df.where("k = 'none'"), folder, "empty.csv", [F.col("k")], ["k", "t"]) == 0
+    assert not os.path.exists(os.path.join(folder, "empty.csv"))
