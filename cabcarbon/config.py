@@ -62,7 +62,9 @@ class Period:
         return cls(start, end)
 
     def month_starts(self) -> list[dt.date]:
-        """First days of the calendar months that overlap the period."""
+        """First days of the calendar months that overlap the period (none for an empty period)."""
+        if self.start >= self.end:
+            return []
         out, y, m = [], self.start.year, self.start.month
         while dt.date(y, m, 1) < self.end:
             out.append(dt.date(y, m, 1))

@@ -212,13 +212,17 @@ def co2_yearly_totals(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> D
 
 def month_axis(monthly: DataFrame, fleets: Sequence[FleetSpec], period: Period) -> DataFrame:
     """Every (fleet, month start) of the period, generated from the fleet list (no join)."""
-    first, last = period.month_starts()[0], period.month_starts()[-1]
-    axis = fleet_frame(monthly.sparkSession, fleets).select(
+    months = period.month_starts()
+    fleet_rows = fleet_frame(monthly.sparkSession, fleets)
+    if not months:
+        return fleet_rows.select("taxi_type", "fleet_order", F.lit(None).cast("date").alias("month_start")).where(
+            F.lit(False)
+        )
+    return fleet_rows.select(
         "taxi_type",
         "fleet_order",
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+        F.explode(F.sequence(F.lit(months[0]), F.lit(months[-1]), F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
     )
-    return axis
 
 
 def monthly_gap_fill(
