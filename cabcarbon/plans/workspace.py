@@ -3,8 +3,9 @@
 Stored tables and streaming checkpoints must live in storage every executor
 can reach.  The session's ``spark.checkpoint.dir`` names that shared folder;
 each run takes a new sub-folder of it, so runs never overwrite each other.
-Only when a session names no such folder (a local session, as in tests) is a
-folder chosen here and set on the session.
+A local session (as in tests) may name no such folder; then a folder is chosen
+here and set on the session.  On a cluster that is an error, since each
+executor would write to its own disk.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"{_CONF} must name a folder that all executors share; it is not set")
     local = tempfile.mkdtemp(prefix="cabcarbon-")
     _log.warning("%s is not set; using %s, which only this machine can see", _CONF, local)
     spark.conf.set(_CONF, local)
