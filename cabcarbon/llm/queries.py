@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.decontamination import find_leaks
+from cabcarbon.llm.language_model import score_texts
 from cabcarbon.llm.license_scan import scan_licenses, template_table
 from cabcarbon.llm.near_duplicates import group_near_duplicates
 from cabcarbon.llm.packing import pack_documents
 from cabcarbon.llm.personal_data import find_personal_data
 from cabcarbon.llm.quality_rules import judge_quality
+from cabcarbon.llm.repeated_passages import remove_repeated_passages
 from cabcarbon.llm.storage import read_table
 from cabcarbon.llm.toxicity import score_toxicity
 from cabcarbon.llm.url_filter import filter_urls
@@ -81,3 +83,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are good enough to train on, with the measures behind it."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1")
     return judge_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is under a model learnt from six sevenths of the documents."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 7) == 2
+    scores = score_texts(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of documents without passages that occur earlier."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
