@@ -2,12 +2,15 @@
 
 1. Shingles are put in one order for all documents, common ones last. Two
    documents that are similar enough share one of the first few of each. That
-   leads to groups of documents that may be similar, and most are in none.
-2. Inside such a group the join is a T-occurrence search. A document's similar
+   leads to groups of documents that may be similar, and many are in none.
+2. Documents in such groups are cut into parts by the hash of their shingles, so
+   many that similar documents must have an equal part. That needs several equal
+   shingles at once, so that documents which share one passage only drop out.
+3. Inside such a group the join is a T-occurrence search. A document's similar
    partners occur in at least T of the lists of its shingles. The longest lists
    are set aside, the short ones merged and counted, and what occurs often
    enough there is looked up in the long lists (DivideSkip).
-3. Links and exact copies make connected components.
+4. Links and exact copies make connected components.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ COMMON_SHINGLES = 400_000
 BLOCK_SHINGLES = 2_000_000
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, low long, high long, first array<long>"
-CHAIN_SCHEMA = "shingle long, smallest long, largest long, a long, b long"
+CHAIN_SCHEMA = "deal long, shingle long, smallest long, largest long, a long, b long"
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -136,39 +139,104 @@ def _chained(links: np.ndarray, shingle: np.ndarray, smallest: np.ndarray, large
     """Links as rows without a shingle, then chains."""
     none, size = pa.nulls(len(links), pa.int64()), len(doc)
     columns = (
+        pa.array(np.concatenate([links[:, 0], shingle])),
         pa.concat_arrays([none, pa.array(shingle)]),
         pa.concat_arrays([none, pa.array(smallest)]),
         pa.concat_arrays([none, pa.array(largest)]),
         pa.array(np.concatenate([links[:, 0], doc])),
         pa.concat_arrays([pa.array(links[:, 1].copy()), pa.nulls(size, pa.int64())]),
     )
-    return pa.RecordBatch.from_arrays(list(columns), names=["shingle", "smallest", "largest", "a", "b"])
+    return pa.RecordBatch.from_arrays(list(columns), names=["deal", "shingle", "smallest", "largest", "a", "b"])
 
 
-def candidate_links(signed_documents: DataFrame) -> DataFrame:
-    """Links that hold together all documents that may be similar: columns a and b.
+def links_by_keys(keyed: DataFrame) -> DataFrame:
+    """Links that hold together all documents of near sizes that share a key: columns a and b.
 
-    Each batch chains its own documents first, so that of a shingle that very
-    many have only one row or a few for each batch are shuffled.
+    `keyed` has doc_id, n_shingles and the array keys. Each batch chains its own
+    documents first, so that of a key that very many have only one row or a few
+    for each batch are shuffled.
     """
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("first")
+            lists = batch.column("keys")
             repeat = np.array(lists.value_lengths().fill_null(0))
             size, doc = (np.repeat(np.array(batch.column(name), np.int64), repeat) for name in ("n_shingles", "doc_id"))
             yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.array(batch.column(k), np.int64) for k in range(4)] for batch in batches]
+        parts = []
+        for batch in batches:
+            keyed = batch.filter(batch.column("shingle").is_valid())
+            parts.append([np.array(keyed.column(k), np.int64) for k in range(1, 5)])
+            yield batch.filter(batch.column("shingle").is_null()).select(["a", "b"])
         if parts:
             links = chain(*(np.concatenate(column) for column in zip(*parts, strict=True)))[0]
-            arrays = [pa.array(links[:, side].copy()) for side in (0, 1)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, side].copy()) for side in (0, 1)], names=["a", "b"])
+
+    chains = keyed.select("doc_id", "n_shingles", "keys").mapInArrow(within, CHAIN_SCHEMA)
+    return chains.repartition("deal").mapInArrow(across, "a long, b long")
+
+
+def size_class(sizes: np.ndarray) -> np.ndarray:
+    """Documents that can be similar are in the same class or in neighbouring ones."""
+    return np.floor(np.log(sizes) / np.log(100 / PERCENT) + 1e-9).astype(np.int64)
+
+
+def equal_parts(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which similar documents share one: text and key, by text.
+
+    Two similar documents of a class and the next differ in at most so many
+    shingles; of more parts than that, some must be equal. Parts without any
+    shingle are left out while there are fewer of them than parts that must be equal.
+    """
+    texts, keys = [], []
+    for lower in (0, 1):
+        scheme = np.zeros(len(counts), np.int64)
+        scheme[counts > 0] = size_class(counts[counts > 0]) - lower
+        # The smaller of a pair has fewer shingles than the next class begins with.
+        smaller = np.ceil((100 / PERCENT) ** (scheme + 1) + 1e-6)
+        differ = np.floor(smaller * (1 + 100 / PERCENT) * (100 - PERCENT) / (100 + PERCENT) + 1e-6).astype(np.int64)
+        parts = differ + 1 + differ // 8
+        part = (mixed(shingles ^ np.uint64(0x632BE59BD9B4E019)) % parts[owner].astype(np.uint64)).astype(np.int64)
+        begins = np.cumsum(parts) - parts
+        slot = begins[owner] + part
+        filled = np.bincount(slot, minlength=parts.sum())
+        order = np.argsort(slot, kind="stable")
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles[order]))])
+        ends = np.cumsum(filled)
+        text = np.repeat(np.arange(len(counts)), parts)
+        number = np.arange(parts.sum()) - np.repeat(begins, parts)
+        name = (scheme[text] * (1 << 32) + number).astype(np.uint64)
+        key = mixed(sums[ends] - sums[ends - filled] + mixed(name))
+        empty = np.bincount(text[filled == 0], minlength=len(counts))
+        kept = (counts[text] > 0) & ((filled > 0) | (empty >= parts - differ)[text])
+        texts.append(text[kept])
+        keys.append(key[kept])
+    text, key = np.concatenate(texts), np.concatenate(keys)
+    order = np.argsort(text, kind="stable")
+    return text[order], key[order]
+
+
+def part_keys(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The keys of `equal_parts` for the documents in `candidates`, made different for each component."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                size = len(texts)
+                owner, shingles = shingle_sets(texts)
+                counts = np.bincount(owner, minlength=size)
+                text, key = equal_parts(owner, shingles, counts)
+                component = np.array(batch.column("component").slice(texts.first, size), np.int64)
+                key = mixed(key + mixed(component.view(np.uint64))[text])
+                edges = np.searchsorted(text, np.arange(size + 1)).astype(np.int32)
+                keys = pa.ListArray.from_arrays(pa.array(edges), pa.array(signed(key)))
+                ids = batch.column("doc_id").slice(texts.first, size)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(counts), keys], names=["doc_id", "n_shingles", "keys"])
 
-    chains = stored(signed_documents.select("doc_id", "n_shingles", "first").mapInArrow(within, CHAIN_SCHEMA))
-    shared = chains.where("shingle is not null").drop("b").repartition("shingle").mapInArrow(across, "a long, b long")
-    return chains.where("shingle is null").select("a", "b").unionAll(shared)
+    texts = join_facts(documents.select("doc_id", "text"), candidates, "inner")
+    return texts.mapInArrow(extract, "doc_id long, n_shingles long, keys array<long>")
 
 
 def similar_pairs(ids: np.ndarray, edges: np.ndarray, shingles: np.ndarray) -> list[tuple[int, int]]:
@@ -271,7 +339,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     copies = signed_documents.drop("first").join(same, ["n_shingles", "low", "high"]).where("doc_id != b")
     copies = stored(copies.select("doc_id", "b"))
     distinct = join_facts(signed_documents.where("n_shingles > 0"), copies.select("doc_id"), "left_anti")
-    candidates = connected_components(candidate_links(distinct)).withColumnRenamed("node", "doc_id")
+    coarse = connected_components(links_by_keys(distinct.withColumnRenamed("first", "keys"))).withColumnRenamed("node", "doc_id")
+    candidates = connected_components(links_by_keys(part_keys(documents, stored(coarse)))).withColumnRenamed("node", "doc_id")
     sizes = distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     candidates = stored(candidates.join(sizes, "doc_id"))
     links = similar_links(documents, candidates).unionAll(copies.select(F.col("doc_id").alias("a"), "b"))
