@@ -187,8 +187,9 @@ def equal_parts(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) ->
     """Keys of which similar documents share one: text and key, by text.
 
     Two similar documents of a class and the next differ in at most so many
-    shingles; of more parts than that, some must be equal. Parts without any
-    shingle are left out while there are fewer of them than parts that must be equal.
+    shingles; of more parts than that, some must be equal. Parts with few
+    shingles are often equal by chance. They are left out as long as there are
+    fewer of them in a document than parts that must be equal.
     """
     texts, keys = [], []
     for lower in (0, 1):
@@ -197,7 +198,7 @@ def equal_parts(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) ->
         # The smaller of a pair has fewer shingles than the next class begins with.
         smaller = np.ceil((100 / PERCENT) ** (scheme + 1) + 1e-6)
         differ = np.floor(smaller * (1 + 100 / PERCENT) * (100 - PERCENT) / (100 + PERCENT) + 1e-6).astype(np.int64)
-        parts = differ + 1 + differ // 8
+        parts = differ + 1 + differ // 2
         part = (mixed(shingles ^ np.uint64(0x632BE59BD9B4E019)) % parts[owner].astype(np.uint64)).astype(np.int64)
         begins = np.cumsum(parts) - parts
         slot = begins[owner] + part
@@ -209,8 +210,12 @@ def equal_parts(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) ->
         number = np.arange(parts.sum()) - np.repeat(begins, parts)
         name = (scheme[text] * (1 << 32) + number).astype(np.uint64)
         key = mixed(sums[ends] - sums[ends - filled] + mixed(name))
-        empty = np.bincount(text[filled == 0], minlength=len(counts))
-        kept = (counts[text] > 0) & ((filled > 0) | (empty >= parts - differ)[text])
+        own_differ = counts * (1 + 100 / PERCENT) * (100 - PERCENT) / (100 + PERCENT)
+        equal = parts - np.minimum(np.floor(own_differ + 1e-6).astype(np.int64), differ)
+        least = np.zeros(len(counts), np.int64)
+        for few in (1, 2, 3):
+            least[np.bincount(text[filled < few], minlength=len(counts)) < equal] = few
+        kept = (counts[text] > 0) & (filled >= least[text])
         texts.append(text[kept])
         keys.append(key[kept])
     text, key = np.concatenate(texts), np.concatenate(keys)
