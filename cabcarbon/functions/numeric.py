@@ -18,8 +18,8 @@ def round_half_even_int(col: Column, source_type: DataType) -> Column:
     Values that cannot be an int (NaN, out of range) become NULL.
     """
     if isinstance(source_type, (DoubleType, FloatType, DecimalType)):
-        return F.bround(col, 0).try_cast("int")
-    return col.cast("int")
+        col = F.bround(col, 0)
+    return col.try_cast("int")
 
 
 def round_to_micro(col: Column) -> Column:

@@ -79,16 +79,13 @@ def resumable_enrich(
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
     period: Period = DEFAULT_PERIOD,
     fallback: float = DEFAULT_RULES.exact_fallback_gpm,
-    *,
-    max_years: int | None = None,
 ) -> DataFrame:
     """Write the enriched table year by year, skipping fleet-months the ledger marks as done.
 
     Each year's fleet-months are written in one job with dynamic partition
     overwrite, which replaces every written fleet-month folder whole (so a
     folder left half-written by a stop is redone), then recorded in the
-    ledger.  ``max_years`` bounds the years written by this call, which lets
-    a long backfill proceed in steps.  Returns the stored table.
+    ledger.  Returns the stored table.
     """
     spark = clean.sparkSession
     trips = filter_period(clean, period)
@@ -100,7 +97,7 @@ def resumable_enrich(
     # Computed once: at most one row per fleet and month of the period.
     remaining = wanted.join(done, ["cab_color", "month_start"], "left_anti").collect()
     years = sorted({r["month_start"].year for r in remaining})
-    for year in years[: max_years if max_years is not None else len(years)]:
+    for year in years:
         year_period = Period(dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
         todo = spark.createDataFrame(
             [(r["cab_color"], r["month_start"], r["trip_rows"]) for r in remaining if r["month_start"].year == year],
@@ -177,4 +174,4 @@ def incremental_load(
             ).write.mode("append").parquet(ledger_path)
     if not path_exists(spark, raw_path):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.parquet(raw_path).select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)

@@ -357,8 +357,6 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _cleaned(spark, data_dir, "resume")
     ledger = f"{warehouse.root}/enrich_ledger"
     clean, lookup = warehouse.read_clean(spark), warehouse.read_factors(spark)
-    # Two steps: a first call that stops after three years, then the resume.
-    maintenance.resumable_enrich(clean, lookup, warehouse.enriched, ledger, max_years=3)
     return maintenance.resumable_enrich(clean, lookup, warehouse.enriched, ledger)
 
 

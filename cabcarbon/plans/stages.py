@@ -61,6 +61,10 @@ class Warehouse:
     def reports(self) -> str:
         return f"{self.root}/reports"
 
+    def findings(self, name: str) -> str:
+        """Where the result of a profile or check is stored."""
+        return f"{self.root}/findings/{name}"
+
     def read_raw(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(RAW_SCHEMA).parquet(self.raw)
 
@@ -86,6 +90,12 @@ def _fleet_counts(spark: SparkSession, table: DataFrame, fleets: Sequence[FleetS
     return {f.name: int(counts.get(f.name, 0)) for f in fleets}
 
 
+def _kept(findings: DataFrame, path: str) -> DataFrame:
+    """Run a profile or check now, and store its few rows beside the table it is about."""
+    write_table(findings.coalesce(1), path)
+    return findings.sparkSession.read.schema(findings.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class LoadResult:
     raw: DataFrame
@@ -104,7 +114,8 @@ def load(
     write_table(conform_trips(layouts, fleets), warehouse.raw)
     write_table(load_emission_factors(factor_table), warehouse.factors)
     raw = warehouse.read_raw(spark)
-    return LoadResult(raw, warehouse.read_factors(spark), profile.raw_profile(raw, fleets))
+    profiled = _kept(profile.raw_profile(raw, fleets), warehouse.findings("raw_profile"))
+    return LoadResult(raw, warehouse.read_factors(spark), profiled)
 
 
 @dataclass(frozen=True)
@@ -129,7 +140,8 @@ def clean(
         [(f.name, raw_rows[f.name], clean_rows[f.name]) for f in fleets],
         "cab_color string, raw_rows bigint, clean_rows bigint",
     )
-    return CleanResult(stored, counts, quality.trip_checks(stored, fleets, rules))
+    checks = _kept(quality.trip_checks(stored, fleets, rules), warehouse.findings("trip_checks"))
+    return CleanResult(stored, counts, checks)
 
 
 @dataclass(frozen=True)
@@ -151,7 +163,8 @@ def enrich(
     enriched = enrichment.enrich_trips(stored_clean, warehouse.read_factors(spark), fleets, period, fallback)
     write_enriched(enriched, warehouse.enriched)
     stored = read_enriched(spark, warehouse.enriched).drop("month_start")
-    return EnrichResult(stored, profile.monthly_row_counts(stored_clean, period), _fleet_counts(spark, stored, fleets))
+    monthly = _kept(profile.monthly_row_counts(stored_clean, period), warehouse.findings("monthly_row_counts"))
+    return EnrichResult(stored, monthly, _fleet_counts(spark, stored, fleets))
 
 
 @dataclass(frozen=True)
@@ -172,7 +185,7 @@ def enrich_pattern(
     )
     write_table(enriched, warehouse.enriched_pattern)
     stored = spark.read.parquet(warehouse.enriched_pattern)
-    return PatternResult(stored, quality.check_not_null(stored, fleets))
+    return PatternResult(stored, _kept(quality.check_not_null(stored, fleets), warehouse.findings("not_null")))
 
 
 # The six report files and the report each one holds.

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_factor(text: Column) -> Column:
     """Strict text -> double parse of a factor; raises on text that is not a number."""
-    trimmed = F.trim(text)
-    parsed = trimmed.try_cast("double")
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    # A cast alone would also take texts like 380d, 0x1p3 or NaN.
+    parsed = F.when(trimmed.rlike(_NUMBER), trimmed.try_cast("double"))
     return (
         F.when(trimmed.isNull() | (trimmed == ""), F.lit(None).cast("double"))
         .when(

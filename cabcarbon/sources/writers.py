@@ -117,9 +117,9 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def _ntz_text(col: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``, with microseconds only when it has some."""
-    whole = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-    micros = F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(F.date_format(col, "SSSSSS") == "000000", whole).otherwise(micros)
+    # A cast keeps the wall-clock time; formatting functions would go through the session's zone.
+    text = col.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence[Column], columns: Sequence[str]) -> int:
@@ -129,7 +129,8 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     its own, its one part file is copied over the final name (replacing an
     older file whole) and the staging folder this call made is removed.  Reports are small
     aggregates, so one task writes each.  The rows are counted while they are
-    written; a report without rows leaves no file.  Returns the data rows.
+    written; a report without rows gets no file, and one of an earlier run is
+    replaced by its header alone.  Returns the data rows.
     """
     spark = df.sparkSession
     types = dict(df.dtypes)
@@ -142,6 +143,11 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     fs, staged = _hadoop_fs(spark, staging)
     if rows == 0:
         fs.delete(staged, True)
+        target_fs, target = _hadoop_fs(spark, f"{folder}/{file_name}")
+        if target_fs.exists(target):
+            stream = target_fs.create(target, True)
+            stream.write(bytearray((",".join(columns) + "\n").encode()))
+            stream.close()
         return 0
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -180,6 +186,11 @@ def _has_partition_folders(spark: SparkSession, path: str) -> bool:
     return any(s.isDirectory() and s.getPath().getName().startswith("cab_color=") for s in fs.listStatus(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

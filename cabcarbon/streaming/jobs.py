@@ -21,16 +21,21 @@ from cabcarbon.plans.workspace import run_dir
 from cabcarbon.schema import CLEAN_SCHEMA
 from cabcarbon.sources.factors import load_emission_factors
 from cabcarbon.sources.tables import TRIP_LAYOUTS, read_factor_table, table_path
-from cabcarbon.sources.writers import path_exists, read_enriched
+from cabcarbon.sources.writers import is_folder, path_exists, read_enriched
 from cabcarbon.streaming import trips as st
 
 
 def folder_sources(spark: SparkSession, data_dir: str) -> list[st.TripFileSource]:
-    """One stream source per trip layout of a data folder."""
-    return [
-        st.TripFileSource(fleet, data_dir, spark.read.parquet(table_path(data_dir, name)).schema, f"{name}.parquet")
-        for name, fleet in TRIP_LAYOUTS
-    ]
+    """One stream source per trip layout of a data folder, stored as one file or as a folder of part files."""
+    sources = []
+    for name, fleet in TRIP_LAYOUTS:
+        path = table_path(data_dir, name)
+        schema = spark.read.parquet(path).schema
+        if is_folder(spark, path):
+            sources.append(st.TripFileSource(fleet, path, schema))
+        else:
+            sources.append(st.TripFileSource(fleet, data_dir, schema, f"{name}.parquet"))
+    return sources
 
 
 def _raw(spark: SparkSession, data_dir: str, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS) -> DataFrame:

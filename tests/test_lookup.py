@@ -11,20 +11,15 @@ from cabcarbon.operators.factors import exact_factor_lookup, factor_averages, pa
 from cabcarbon.sources.factors import load_emission_factors
 from tests.trips import factor_frame, raw_frame
 
-EIGHT = [
+TYPES = [
     ("yellow_taxi", "380"),
     ("green_taxi", "350"),
-    ("uber_x", "320"),
-    ("uber_xl", "450"),
-    ("lyft", "330"),
-    ("lyft_xl", "460"),
-    ("via", "180"),
-    ("juno", "360"),
+    ("shuttle_bus", "700"),
 ]
 
 # lookup rows -> (exact kg values of a 10-mile yellow trip, pattern kg)
 CASES = [
-    (EIGHT, [3.8], 3.8),
+    (TYPES, [3.8], 3.8),
     ([("YELLOW_TAXI", "380")], [3.8], 3.8),
     ([("yellow_taxi", "380"), ("yellow_hybrid", "200")], [3.8], 2.9),
     ([("yellow_taxi", "380"), ("Yellow_Taxi", "400")], [3.8, 4.0], 3.9),
@@ -81,7 +76,7 @@ def test_factor_text_is_parsed_strictly(spark):
 
 def test_lookup_is_broadcast(spark):
     trip = raw_frame(spark, [("2024-01-07 08:00:00", "2024-01-07 08:30:00", 1, 10.0, 1, 1)])
-    lookup = load_emission_factors(factor_frame(spark, EIGHT))
+    lookup = load_emission_factors(factor_frame(spark, TYPES))
     plan = enrich_trips(clean_trips(trip), lookup)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan

@@ -1,11 +1,12 @@
 """Storing jobs: full refresh, month rebuild, resumed enrichment and report files."""
 
 import csv
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from cabcarbon.config import YELLOW
+from cabcarbon.config import Period, YELLOW
 from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.enrichment import enrich_trips
 from cabcarbon.plans import maintenance, stages
@@ -44,7 +45,7 @@ def test_rebuild_month_touches_only_that_month(spark, scratch):
 def test_resumed_enrichment_equals_one_run(spark, scratch):
     clean, lookup = _inputs(spark)
     path, ledger = os.path.join(scratch, "enriched"), os.path.join(scratch, "ledger")
-    maintenance.resumable_enrich(clean, lookup, path, ledger, max_years=1)
+    maintenance.resumable_enrich(clean, lookup, path, ledger, period=Period(dt.date(2015, 1, 1), dt.date(2024, 1, 1)))
     # A stop left a half-written month of a later year: junk rows in its folder.
     junk = enrich_trips(clean, lookup).where(F.year("pickup_datetime") == 2024).limit(1)
     junk.drop("cab_color").write.mode("append").parquet(os.path.join(path, "cab_color=yellow", "month_start=2024-02-01"))
