@@ -145,6 +145,7 @@ class FmIndex:
     """Finds where a text of numbers has a pattern, reading the pattern backwards.
 
     The suffixes are sorted by their first 32 numbers, enough for patterns up to that length.
+    The text has to end with a number that no pattern has.
     """
 
     def __init__(self, text: np.ndarray) -> None:
