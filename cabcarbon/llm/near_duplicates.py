@@ -71,10 +71,11 @@ def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every = [shingle_sets(texts)[1] for texts in text_slices(batch.column("text"))]
-            shingles, number = np.unique(np.concatenate(every), return_counts=True) if every else (np.zeros(0, np.uint64),) * 2
-            often = number > 1
-            arrays = [pa.array(signed(shingles[often])), pa.array(number[often].astype(np.int64))]
+            every = np.concatenate([np.zeros(0, np.uint64), *(shingle_sets(texts)[1] for texts in text_slices(batch.column("text")))])
+            every.sort()
+            # Of equal neighbours keep one, with their number.
+            shingles, number = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+            arrays = [pa.array(signed(shingles)), pa.array(number.astype(np.int64) + 1)]
             yield pa.RecordBatch.from_arrays(arrays, names=["shingle", "n"])
 
     counted = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))

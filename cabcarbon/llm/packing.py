@@ -10,7 +10,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ GROUP_COUNTS = (12, 24, 48)
 #: Pieces that are numbered together.
 BUCKET_ROWS = 100_000
 TEXT_BYTES = 4 << 20
-MAX_KNOWN_UNITS = 1_000_000
+MAX_KNOWN_UNITS = 500_000
 #: Strings that the tokenizer reads as one token wherever they stand.
 SPECIAL = (b"<|startoftext|>", b"<|endoftext|>")
 
@@ -56,10 +55,15 @@ class Encoder:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, units: list[str]) -> None:
-        found = [one.ids for one in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        count = np.array([len(ids) for ids in found], np.int64)
+        counts, parts = [], [self.ids]
+        # The tokenizer's results are far larger than the ids in them, so it gets a few units at a time.
+        for start in range(0, len(units), 5000):
+            found = [one.ids for one in self.tokenizer.encode_batch_fast(units[start : start + 5000], add_special_tokens=False)]
+            counts += map(len, found)
+            parts.append(np.fromiter((x for ids in found for x in ids), np.uint32))
+        count = np.array(counts, np.int64)
         first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter((x for ids in found for x in ids), np.uint32, count.sum())])
+        self.ids = np.concatenate(parts)
         place = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, place, hashes)
         self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
@@ -98,17 +102,11 @@ def split_units(texts: Texts):
     return split_runs(texts, ~_SPACE[data], fold_case=True, cuts=cut)
 
 
-@lru_cache(maxsize=1)
-def encoder(description: str) -> Encoder:
-    """One encoder for each process, so that tasks share what it has learnt."""
-    return Encoder(description)
-
-
 def tokenise(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of each document: its ids and `end_id`, cut only where they exceed `capacity`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer_json)
+        known = Encoder(tokenizer_json)
         for batch in batches:
             for texts in text_slices(batch.column("text"), TEXT_BYTES):
                 ids, counts = known.encode(texts)
