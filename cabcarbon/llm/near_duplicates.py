@@ -33,7 +33,9 @@ PERCENT = 80
 #: The order of shingles decides how much is compared, never which links are found.
 COMMON_SHINGLES = 400_000
 #: Shingles of documents that are compared in one task; larger groups are compared block by block.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
+#: Keys that a task chains together before they are shuffled, about.
+KEYS_AT_ONCE = 500_000
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, low long, high long, first array<long>"
 CHAIN_SCHEMA = "deal long, shingle long, smallest long, largest long, a long, b long"
@@ -160,10 +162,14 @@ def links_by_keys(keyed: DataFrame) -> DataFrame:
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("keys")
-            repeat = np.array(lists.value_lengths().fill_null(0))
-            size, doc = (np.repeat(np.array(batch.column(name), np.int64), repeat) for name in ("n_shingles", "doc_id"))
-            yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
+            total = len(batch.column("keys").flatten())
+            step = max(1, batch.num_rows * KEYS_AT_ONCE // max(total, 1))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                lists = part.column("keys")
+                repeat = np.array(lists.value_lengths().fill_null(0))
+                size, doc = (np.repeat(np.array(part.column(name), np.int64), repeat) for name in ("n_shingles", "doc_id"))
+                yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
