@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked through in groups of about this many bytes, to bound memory.
 SLICE_BYTES = 1 << 20
+COPIED_ROWS = 1000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -84,9 +85,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    if not len(column):
-        return
+    # Only a part of a large batch is copied at a time.
+    for begin in range(0, len(column), COPIED_ROWS):
+        part = pc.fill_null(column.slice(begin, COPIED_ROWS).cast(pa.large_string()), "")
+        yield from _slices(part, begin, limit)
+
+
+def _slices(column: pa.Array, begin: int, limit: int) -> Iterator[Texts]:
     _, offset_buffer, data_buffer = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
@@ -94,7 +99,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield Texts(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield Texts(begin + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
