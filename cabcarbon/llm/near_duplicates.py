@@ -122,10 +122,24 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, SIGNATURE_SCHEMA)
 
 
+def fewest_links(links: np.ndarray) -> np.ndarray:
+    """Links that hold the same documents together with one row less than there are documents in each group."""
+    docs, ends = np.unique(links, return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    own = np.arange(len(docs))
+    root = own.copy()
+    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
+        joined = root[ends]
+        np.minimum.at(root, joined.max(1), joined.min(1))
+        while not np.array_equal(above := root[root], root):
+            root = above
+    return np.stack([docs[root], docs], 1)[root != own]
+
+
 def chain(shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Link documents that share a shingle and whose set sizes are near, each to the next larger.
 
-    Returns the links, and for each chain its shingle, smallest and largest size and one document.
+    Returns links that connect each chain, and for each chain its shingle, smallest and largest size and one document.
     """
     order = np.lexsort((doc, smallest, shingle))
     shingle, smallest, largest, doc = (x[order] for x in (shingle, smallest, largest, doc))
@@ -133,9 +147,9 @@ def chain(shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: n
     reach = np.maximum.accumulate(group * (1 << 40) + largest) - group * (1 << 40)
     joined = (np.diff(group) == 0) & (100 * reach[:-1] >= PERCENT * smallest[1:])
     starts = np.flatnonzero(np.concatenate([[True], ~joined])) if len(doc) else np.zeros(0, np.int64)
-    links = np.unique(np.stack([doc[:-1][joined], doc[1:][joined]], 1), axis=0)
+    links = fewest_links(np.stack([doc[:-1][joined], doc[1:][joined]], 1))
     top = np.maximum.reduceat(largest, starts) if len(doc) else largest
-    return links[links[:, 0] != links[:, 1]], shingle[starts], smallest[starts], top, doc[starts]
+    return links, shingle[starts], smallest[starts], top, doc[starts]
 
 
 def _chained(links: np.ndarray, shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
@@ -172,13 +186,16 @@ def links_by_keys(keyed: DataFrame) -> DataFrame:
                 yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        parts, links = [], np.zeros((0, 2), np.int64)
         for batch in batches:
-            keyed = batch.filter(batch.column("shingle").is_valid())
+            keyed, linked = (batch.filter(keep) for keep in (batch.column("shingle").is_valid(), batch.column("shingle").is_null()))
             parts.append([np.array(keyed.column(k), np.int64) for k in range(1, 5)])
-            yield batch.filter(batch.column("shingle").is_null()).select(["a", "b"])
+            if linked.num_rows:
+                found = np.stack([np.array(linked.column(name), np.int64) for name in ("a", "b")], 1)
+                links = fewest_links(np.concatenate([links, found]))
         if parts:
-            links = chain(*(np.concatenate(column) for column in zip(*parts, strict=True)))[0]
+            found = chain(*(np.concatenate(column) for column in zip(*parts, strict=True)))[0]
+            links = fewest_links(np.concatenate([links, found]))
             yield pa.RecordBatch.from_arrays([pa.array(links[:, side].copy()) for side in (0, 1)], names=["a", "b"])
 
     chains = keyed.select("doc_id", "n_shingles", "keys").mapInArrow(within, CHAIN_SCHEMA)

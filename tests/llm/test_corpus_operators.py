@@ -279,3 +279,9 @@ def test_url_filter(spark):
         (7, "www.b.com", "/de/", "com/de/", "block"),
     ]
     assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 7, 8} and len(found) == len(pages)
+
+
+def test_fewest_links_keep_groups_together():
+    links = np.array([[5, 9], [9, 5], [7, 7], [9, 2], [3, 4], [4, 3], [5, 2]])
+    assert sorted(map(tuple, near_duplicates.fewest_links(links).tolist())) == [(2, 5), (2, 9), (3, 4)]
+    assert near_duplicates.fewest_links(np.zeros((0, 2), np.int64)).shape == (0, 2)
