@@ -35,7 +35,7 @@ COMMON_SHINGLES = 400_000
 #: Shingles of documents that are compared in one task; larger groups are compared block by block.
 BLOCK_SHINGLES = 1_000_000
 #: Keys that a task chains together before they are shuffled, about.
-KEYS_AT_ONCE = 500_000
+KEYS_AT_ONCE = 125_000
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, low long, high long, first array<long>"
 CHAIN_SCHEMA = "deal long, shingle long, smallest long, largest long, a long, b long"
