@@ -136,10 +136,20 @@ def fewest_links(links: np.ndarray) -> np.ndarray:
     return np.stack([docs[root], docs], 1)[root != own]
 
 
+def first_of_group(links: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The document that `fewest_links` hangs each of `docs` on: itself, if it has no links or others hang on it."""
+    if not len(links):
+        return docs
+    links = links[np.argsort(links[:, 1])]
+    place = np.minimum(np.searchsorted(links[:, 1], docs), len(links) - 1)
+    return np.where(links[place, 1] == docs, links[place, 0], docs)
+
+
 def chain(shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Link documents that share a shingle and whose set sizes are near, each to the next larger.
 
-    Returns links that connect each chain, and for each chain its shingle, smallest and largest size and one document.
+    Returns links that connect the documents of all chains, and for each chain its shingle, smallest and largest size
+    and one document. Chains that are connected here name the same document, so that they need no more links later.
     """
     order = np.lexsort((doc, smallest, shingle))
     shingle, smallest, largest, doc = (x[order] for x in (shingle, smallest, largest, doc))
@@ -149,7 +159,7 @@ def chain(shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: n
     starts = np.flatnonzero(np.concatenate([[True], ~joined])) if len(doc) else np.zeros(0, np.int64)
     links = fewest_links(np.stack([doc[:-1][joined], doc[1:][joined]], 1))
     top = np.maximum.reduceat(largest, starts) if len(doc) else largest
-    return links, shingle[starts], smallest[starts], top, doc[starts]
+    return links, shingle[starts], smallest[starts], top, first_of_group(links, doc[starts])
 
 
 def _chained(links: np.ndarray, shingle: np.ndarray, smallest: np.ndarray, largest: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
