@@ -176,24 +176,27 @@ def _chained(links: np.ndarray, shingle: np.ndarray, smallest: np.ndarray, large
     return pa.RecordBatch.from_arrays(list(columns), names=["deal", "shingle", "smallest", "largest", "a", "b"])
 
 
-def links_by_keys(keyed: DataFrame) -> DataFrame:
-    """Links that hold together all documents of near sizes that share a key: columns a and b.
+def chains_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chain the documents of each batch: rows of CHAIN_SCHEMA from doc_id, n_shingles and the array keys.
 
-    `keyed` has doc_id, n_shingles and the array keys. Each batch chains its own
-    documents first, so that of a key that very many have only one row or a few
-    for each batch are shuffled.
+    So of a key that very many documents have only a row or a few for each batch are shuffled.
     """
+    for batch in batches:
+        total = len(batch.column("keys").flatten())
+        step = max(1, batch.num_rows * KEYS_AT_ONCE // max(total, 1))
+        for start in range(0, batch.num_rows, step):
+            part = batch.slice(start, step)
+            lists = part.column("keys")
+            repeat = np.array(lists.value_lengths().fill_null(0))
+            size, doc = (np.repeat(np.array(part.column(name), np.int64), repeat) for name in ("n_shingles", "doc_id"))
+            yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
+
+
+def links_of_chains(chains: DataFrame) -> DataFrame:
+    """Links that hold together all documents of near sizes that share a key: columns a and b.
 
-    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = len(batch.column("keys").flatten())
-            step = max(1, batch.num_rows * KEYS_AT_ONCE // max(total, 1))
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                lists = part.column("keys")
-                repeat = np.array(lists.value_lengths().fill_null(0))
-                size, doc = (np.repeat(np.array(part.column(name), np.int64), repeat) for name in ("n_shingles", "doc_id"))
-                yield _chained(*chain(np.array(lists.flatten(), np.int64), size, size, doc))
+    `chains` has the rows that `chains_within` makes.
+    """
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, links = [], np.zeros((0, 2), np.int64)
@@ -204,11 +207,11 @@ def links_by_keys(keyed: DataFrame) -> DataFrame:
                 found = np.stack([np.array(linked.column(name), np.int64) for name in ("a", "b")], 1)
                 links = fewest_links(np.concatenate([links, found]))
         if parts:
-            found = chain(*(np.concatenate(column) for column in zip(*parts, strict=True)))[0]
-            links = fewest_links(np.concatenate([links, found]))
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            parts.clear()
+            links = fewest_links(np.concatenate([links, chain(*columns)[0]]))
             yield pa.RecordBatch.from_arrays([pa.array(links[:, side].copy()) for side in (0, 1)], names=["a", "b"])
 
-    chains = keyed.select("doc_id", "n_shingles", "keys").mapInArrow(within, CHAIN_SCHEMA)
     return chains.repartition("deal").mapInArrow(across, "a long, b long")
 
 
@@ -257,8 +260,11 @@ def equal_parts(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray) ->
     return text[order], key[order]
 
 
-def part_keys(documents: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The keys of `equal_parts` for the documents in `candidates`, made different for each component."""
+def chains_of_parts(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Chains by the keys of `equal_parts` for the documents in `candidates`; keys differ between components.
+
+    Keys are made and chained in one pass, so that a task keeps one Python worker and not two.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,7 +281,7 @@ def part_keys(documents: DataFrame, candidates: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(counts), keys], names=["doc_id", "n_shingles", "keys"])
 
     texts = join_facts(documents.select("doc_id", "text"), candidates, "inner")
-    return texts.mapInArrow(extract, "doc_id long, n_shingles long, keys array<long>")
+    return texts.mapInArrow(lambda batches: chains_within(extract(batches)), CHAIN_SCHEMA)
 
 
 def similar_pairs(ids: np.ndarray, edges: np.ndarray, shingles: np.ndarray) -> list[tuple[int, int]]:
@@ -378,8 +384,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     copies = signed_documents.drop("first").join(same, ["n_shingles", "low", "high"]).where("doc_id != b")
     copies = stored(copies.select("doc_id", "b"))
     distinct = join_facts(signed_documents.where("n_shingles > 0"), copies.select("doc_id"), "left_anti")
-    coarse = connected_components(links_by_keys(distinct.withColumnRenamed("first", "keys"))).withColumnRenamed("node", "doc_id")
-    candidates = connected_components(links_by_keys(part_keys(documents, stored(coarse)))).withColumnRenamed("node", "doc_id")
+    chains = distinct.select("doc_id", "n_shingles", F.col("first").alias("keys")).mapInArrow(chains_within, CHAIN_SCHEMA)
+    coarse = stored(connected_components(links_of_chains(chains)).withColumnRenamed("node", "doc_id"))
+    chains = chains_of_parts(documents, coarse)
+    candidates = connected_components(links_of_chains(chains)).withColumnRenamed("node", "doc_id")
     sizes = distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     candidates = stored(candidates.join(sizes, "doc_id"))
     links = similar_links(documents, candidates).unionAll(copies.select(F.col("doc_id").alias("a"), "b"))
