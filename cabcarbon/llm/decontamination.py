@@ -1,8 +1,9 @@
 """Find passages of benchmark items in documents, also when a few characters differ.
 
-A passage with few edits still shares many character q-grams with the text it
-was copied from, and they all lie near one diagonal. Counting shared q-grams
-rules out nearly all text; what remains is aligned within a band.
+A copied part with few edits still shares many character q-grams with the text
+it was taken from, and they all lie near one diagonal. Counting shared q-grams
+rules out nearly all text; in what remains, an alignment within a band finds the
+part, wherever in the item it starts and ends.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.words import Texts, text_slices
 
 Q = 8
-#: Items are searched in passages of this many characters of normalised text, at every half passage.
-PASSAGE = 96
+#: A part of an item counts as copied from this many characters of normalised text; a shorter item counts as a whole.
+LEAST_PART = 64
+#: Items are indexed in passages of this many characters, at every half passage. A part of two least parts or more
+#: holds a shorter one with no more edits for its length, and each of those lies in one passage.
+PASSAGE = 4 * LEAST_PART
 #: Items with less normalised text than this are too short to prove a leak and are not searched.
 LEAST_CHARS = 48
-#: One edit is allowed for so many characters of a passage.
+#: One edit is allowed for so many characters of a part.
 CHARS_PER_EDIT = 16
 #: Benchmark text that one pass over the documents searches for; more text takes more passes.
 PASS_BYTES = 2 << 20
@@ -41,7 +45,7 @@ def edit_budget(length: int) -> int:
 
 
 def shared_needed(length: int) -> int:
-    """A passage within its edit budget shares at least so many q-grams: each edit spoils at most Q."""
+    """A part within its edit budget shares at least so many q-grams: each edit spoils at most Q."""
     return length + 1 - Q * (edit_budget(length) + 1)
 
 
@@ -102,17 +106,17 @@ class Passages:
         order = np.argsort(every, kind="stable")
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[_slot(every)] = True
-        least = min(shared_needed(len(text)) for text in found)
+        least = min(shared_needed(min(len(text), LEAST_PART)) for text in found)
         return cls(names, found, every[order], passage[order], offset[order], known, least)
 
-    def search(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Yield passage, start, end and edits of each match in normalised bytes."""
+    def search(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Yield passage, text, start, end and edits of each match in the normalised bytes of some texts."""
         grams = qgrams(data)
         if not len(grams):
             return
         hits = self.known[_slot(grams)]
-        # Every match lies in a stretch this long with enough q-grams of any passage.
-        stretch = PASSAGE + edit_budget(PASSAGE)
+        # Every match holds a stretch of at most this length with enough q-grams of any passage.
+        stretch = 2 * LEAST_PART + edit_budget(2 * LEAST_PART)
         total = np.concatenate([[0], np.cumsum(hits)])
         upto = np.minimum(np.arange(len(grams)) + stretch, len(grams))
         dense = np.flatnonzero(total[upto] - total[:-1] >= self.least)
@@ -124,63 +128,83 @@ class Passages:
         at = np.flatnonzero(hits & (np.cumsum(marks[:-1]) > 0))
         yield from self._aligned(data, at, grams[at])
 
-    def _aligned(self, data: np.ndarray, at: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _aligned(self, data: np.ndarray, at: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         low, high = (np.searchsorted(self.grams, grams, side) for side in ("left", "right"))
         count = high - low
         entry = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
-        passage = self.passage[entry]
         diagonal = np.repeat(at, count) - self.offset[entry] + PASSAGE
+        # Each text is searched by itself, up to the zero byte that ends it.
+        ends = np.flatnonzero(data == 0)
+        pair = self.passage[entry] * len(ends) + np.repeat(np.searchsorted(ends, at), count)
         # Bands overlap by half, so that the diagonals of one match lie together in one of them.
-        width = edit_budget(PASSAGE) + 1
+        width = edit_budget(2 * LEAST_PART - 1) + 1
         bands = len(data) // width + PASSAGE
-        key = passage * bands + diagonal // width
+        key = pair * bands + diagonal // width
         key, number = np.unique(np.concatenate([key, key + 1]), return_counts=True)
-        needed = np.array([shared_needed(len(text)) for text in self.text])
-        key = key[number >= needed[key // bands]]
-        done: dict[int, int] = {}
-        for passage, band in zip((key // bands).tolist(), (key % bands).tolist(), strict=True):
-            text = self.text[passage]
-            budget = edit_budget(len(text))
-            first = (band - 1) * width - PASSAGE - budget
-            if first < done.get(passage, first):
-                continue
-            match = align(text, data, first, 2 * width + 2 * budget, budget)
-            if match:
-                done[passage] = match[1]
-                yield passage, *match
-
-
-def align(text: np.ndarray, data: np.ndarray, first: int, width: int, budget: int) -> tuple[int, int, int] | None:
-    """Start, end and edits of the best alignment of a whole text whose diagonals lie in a band.
-
-    Cell t of a row stands for the diagonal `first` + t. None if the best takes more than `budget` edits.
+        needed = np.array([shared_needed(min(len(text), LEAST_PART)) for text in self.text])
+        key = key[number >= needed[key // bands // len(ends)]]
+        for pair, band in zip((key // bands).tolist(), (key % bands).tolist(), strict=True):
+            passage, owner = divmod(pair, len(ends))
+            text, begin = self.text[passage], int(ends[owner - 1]) + 1 if owner else 0
+            first = (band - 2) * width - PASSAGE - begin
+            for start, end, edits in align(text, data[begin : ends[owner]], first, 4 * width, min(len(text), LEAST_PART)):
+                yield passage, owner, begin + start, begin + end, edits
+
+
+def align(text: np.ndarray, data: np.ndarray, first: int, width: int, least: int) -> Iterator[tuple[int, int, int]]:
+    """Yield start, end and edits of the parts of a text that `data` holds on a band of diagonals.
+
+    A part has `least` characters or more and is within its edit budget. The
+    longest comes first, then those before and after it. Row t of the arrays
+    stands for the diagonal `first` + t, column i for character i of the text.
     """
     size = len(text)
-    region = np.zeros(size + width, np.uint8)
-    low, high = max(0, first), min(len(data), first + size + width)
-    region[low - first : max(low, high) - first] = data[low:high]
-    steps = np.arange(width)
-    cost, begin = np.zeros(width, np.int64), steps.copy()
-    for row in range(size):
-        # Each cell carries its cost and, below it, where the match began.
-        both = (cost + (region[row : row + width] != text[row])) * 4096 + begin
-        both[:-1] = np.minimum(both[:-1], (cost[1:] + 1) * 4096 + begin[1:])
-        both = np.minimum.accumulate(both - steps * 4096) + steps * 4096
-        cost, begin = both // 4096, both % 4096
-        if cost.min() > budget:
-            return None
-    best = int(np.argmin(cost))
-    return first + int(begin[best]), first + best + size, int(cost[best])
+    if size < least:
+        return
+    region = np.zeros(size + width - 1, np.uint8)
+    low, high = max(0, first), min(len(data), first + len(region))
+    region[max(low - first, 0) : max(low, high) - first] = data[low : max(low, high)]
+    place, diagonal = np.arange(size), np.arange(width)[:, None]
+    same = np.lib.stride_tricks.sliding_window_view(region, size) == text
+    # The last character up to here that differs, plus one: there the longest part without edits begins.
+    differs = np.maximum.accumulate(np.where(same, 0, place + 1), 1)
+    # Where the longest part that ends here begins: its first character and, below that, its diagonal.
+    begin = differs * width + diagonal
+    best, match = 0, None
+    for edits in range(edit_budget(size) + 1):
+        if size - 2 * edits <= best:
+            break
+        length = place + 1 - begin // width
+        # An edit at either end must gain more characters than it costs.
+        worth = np.where(length >= max(least, edits * CHARS_PER_EDIT), length - 2 * edits, 0)
+        top = int(worth.argmax())
+        if worth.flat[top] > best:
+            best, (row, last) = int(worth.flat[top]), divmod(top, size)
+            match = *divmod(int(begin[row, last]), width), row, last + 1, edits
+        # One more edit: another character, one left out, or one put in. Equal characters after it carry on.
+        before = np.concatenate([diagonal, begin], 1)
+        longer = before.copy()
+        longer[:, 1:] = before[:, :-1]
+        longer[:-1, 1:] = np.minimum(longer[:-1, 1:], before[1:, :-1])
+        longer[1:, 1:] = np.minimum(longer[1:, 1:], before[:-1, 1:])
+        begin = np.take_along_axis(longer, differs, 1)
+    if match:
+        start, entry, row, stop, edits = match
+        yield from align(text[:start], data, first, width, least)
+        yield max(first + entry + start, 0), min(first + row + stop, len(data)), edits
+        yield from align(text[stop:], data, first + stop, width, least)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item of which it holds a passage.
 
-    `start` and `end` (exclusive) bound the matched text in characters, and
-    `n_passages` and `edits` count what matched in it. Documents without a leak
-    have no row. Null texts match nothing; items of under 48 normalised
-    characters are not searched. Repeated documents give repeated rows, and
-    repeated items give one. Any number of items is searched, PASS_BYTES at a time.
+    Any part of an item of LEAST_PART normalised characters or more is found, if
+    it has at most one edit for CHARS_PER_EDIT characters. `start` and `end`
+    (exclusive) bound the matched text in characters, and `n_passages` and
+    `edits` count what matched in it. Documents without a leak have no row. Null
+    texts match nothing; items of under 48 normalised characters are not
+    searched. Repeated documents give repeated rows, and repeated items give
+    one. Any number of items is searched, PASS_BYTES at a time.
     """
     documents = documents.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
@@ -211,9 +235,9 @@ def _search(documents: DataFrame, items: DataFrame) -> DataFrame:
 def _leaks(texts: Texts, ids: pa.Array, passages: Passages) -> list[tuple]:
     data, place = normalised(texts)
     leaks: dict[tuple[int, int], list[int]] = {}
-    for passage, start, end, edits in passages.search(data):
-        owner = int(texts.owners(place[min(max(start, 0) + PASSAGE // 4, len(place) - 1)]))
-        first, last = int(place[max(start, 0)]), int(place[min(end, len(place)) - 1]) + 1
+    # Neighbouring bands can hold the same match.
+    for passage, owner, start, end, edits in sorted(set(passages.search(data))):
+        first, last = int(place[start]), int(place[end - 1]) + 1
         known = leaks.setdefault((owner, passages.item[passage]), [first, last, 0, 0])
         known[:] = min(known[0], first), max(known[1], last), known[2] + 1, known[3] + edits
     rows = []

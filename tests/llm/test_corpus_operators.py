@@ -158,6 +158,18 @@ def test_leaks(spark):
     assert find_leaks(spark.createDataFrame(rows, EMPTY), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_parts_wherever_they_start(spark):
+    item = prose(77, 70).replace("é", "e")
+    rows = []
+    for start in range(0, len(item) - 70, 19):
+        part = item[start : start + 70].strip()
+        changed = part[:20] + "7" + part[21:45] + "77" + part[45:]
+        rows += [(len(rows) + place, f"{prose(start, 30)} {text} {prose(start + 1, 20)}") for place, text in enumerate((part, changed))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, EMPTY), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == [doc_id for doc_id, _ in rows]
+
+
 def test_personal_data(spark):
     text = "é write a.b@mail.example.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111 and +1 (017) 555-7713. tel (017) 555-7714"
     rows = [(1, text), (2, None), (3, "in 1999 we had 4111111111111112 of them"), (4, "a" * 50_000 + "@"), (4, "x@y.z")]
