@@ -170,6 +170,14 @@ def test_leaks_of_parts_wherever_they_start(spark):
     assert sorted(r.doc_id for r in found) == [doc_id for doc_id, _ in rows]
 
 
+def test_leaks_in_neighbouring_rows(spark):
+    item = prose(5, 16)
+    rows = [(place, item) for place in range(10)] + [(10, prose(6, 30) + " " + item), (11, item + " " + prose(7, 30))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, EMPTY).coalesce(1), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == list(range(12))
+
+
 def test_personal_data(spark):
     text = "é write a.b@mail.example.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111 and +1 (017) 555-7713. tel (017) 555-7714"
     rows = [(1, text), (2, None), (3, "in 1999 we had 4111111111111112 of them"), (4, "a" * 50_000 + "@"), (4, "x@y.z")]
