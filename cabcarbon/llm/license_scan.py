@@ -1,9 +1,10 @@
 """Find licence notices in texts, by set similarity with templates.
 
-A line holds a template if it has most of the template's words. The join works
-on words that are ordered by how often they occur in all texts: a line that
-holds enough of a template has one of its few rarest words, so only lines with
-such a word are compared. Everything runs as DataFrame functions.
+A text holds a template if a run of its words, somewhat longer than the template
+and across line breaks, has most of the template's words. The join works on words
+that are ordered by how often they occur in all texts: a run that holds enough of
+a template has one of its few rarest words, so only blocks with such a word are
+compared. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ TEMPLATES = (
     ("mpl", "subject to the terms of the mozilla public license"),
     ("proprietary", "all rights reserved"),
 )
-#: Part of a template's words that a line must have.
+#: Part of a template's words that a run must have.
 CONTAINMENT = 0.85
+#: Words in a run for each different word of the template.
+RUN_LENGTH = 1.5
 #: Phrases that name a licence by themselves.
 PHRASES = (("mit", ("mit", "license")), ("apache", ("apache", "license")), ("gpl", ("general", "public", "license")))
 
@@ -56,8 +59,8 @@ def word_ranks(documents: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: (found.get(word, 0), word)))}
 
 
-def matching_lines(documents: DataFrame, templates: DataFrame) -> DataFrame:
-    """Which texts (by key) hold which template, and the largest part of its words in one line."""
+def matching_runs(documents: DataFrame, templates: DataFrame) -> DataFrame:
+    """Which texts (by key) hold which template, and the largest part of its words in one run."""
     rows = templates.collect()
     vocabulary = sorted({word for row in rows for word in row.words})
     if not vocabulary:
@@ -68,28 +71,36 @@ def matching_lines(documents: DataFrame, templates: DataFrame) -> DataFrame:
     for row in rows:
         ranks = sorted(rank[word] for word in row.words)
         needed = math.ceil(CONTAINMENT * len(ranks))
-        # A line without any of these words lacks too many.
+        # A run without any of these words lacks too many.
         template = [names[number] for number in ranks]
-        ordered += [(template[place], place, row.label, template, needed) for place in range(len(ranks) - needed + 1)]
+        run = math.ceil(RUN_LENGTH * len(ranks))
+        ordered += [(template[place], place, row.label, template, needed, run) for place in range(len(ranks) - needed + 1)]
     prefixes = documents.sparkSession.createDataFrame(
-        ordered, "word string, place int, label string, template array<string>, needed int"
+        ordered, "word string, place int, label string, template array<string>, needed int, run int"
     )
-    rare = "|".join(sorted({row[0] for row in ordered}))
-    mark = F.lit(rf"(?i)(?<!{WORD[:-1]})(?:{rare})(?!{WORD[:-1]})")
-    lines = documents.where(F.regexp_like("text", mark)).select("key", F.explode(F.split("text", "\n")).alias("line"))
+    rare = sorted({row[0] for row in ordered})
+    mark = F.lit(rf"(?i)(?<!{WORD[:-1]})(?:{'|'.join(rare)})(?!{WORD[:-1]})")
+    texts = documents.where(F.regexp_like("text", mark)).select("key", words_of(ascii_lower(F.col("text"))).alias("words"))
+    # Blocks overlap by half, so that each run lies whole in one of them.
+    step = max(row[-1] for row in ordered)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
+    blocks = texts.select("key", F.explode(F.transform(starts, lambda start: F.slice("words", start, 2 * step))).alias("block"))
     in_order = F.array(*(F.lit(names[number]) for number in range(len(names))))
-    own = F.array_intersect(in_order, words_of(ascii_lower(F.col("line"))))
-    lines = lines.where(F.regexp_like("line", mark)).select("key", own.alias("own"))
-    pairs = lines.select("key", "own", F.posexplode("own").alias("at", "word")).join(F.broadcast(prefixes), "word")
+    blocks = blocks.where(F.arrays_overlap("block", F.array(*map(F.lit, rare))))
+    blocks = blocks.select("key", "block", F.array_intersect(in_order, "block").alias("own"))
+    pairs = blocks.select("key", "block", "own", F.posexplode("own").alias("at", "word")).join(F.broadcast(prefixes), "word")
     # Length filter, then positions: what can still match from the shared word on.
     ahead = F.least(F.size("template") - F.col("place"), F.size("own") - F.col("at"))
     before = F.least("place", "at")
     pairs = pairs.where((F.size("own") >= F.col("needed")) & (ahead + before >= F.col("needed")))
-    shared = F.size(F.array_intersect("own", "template"))
+    pairs = pairs.where(F.size(F.array_intersect("own", "template")) >= F.col("needed"))
+    places = F.sequence(F.lit(1), F.size("block"))
+    in_run = F.transform(places, lambda place: F.size(F.array_intersect(F.slice("block", place, F.col("run")), "template")))
+    pairs = pairs.select("key", "label", "template", "needed", F.array_max(in_run).alias("shared"))
     return (
-        pairs.where(shared >= F.col("needed"))
+        pairs.where(F.col("shared") >= F.col("needed"))
         .groupBy("key", "label")
-        .agg(F.max(shared / F.size("template")).alias("part"))
+        .agg(F.max(F.col("shared") / F.size("template")).alias("part"))
     )
 
 
@@ -113,14 +124,14 @@ def scan_licenses(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """The licences that each document names or carries a notice of.
 
     `n_base`, `first_word`, `last_word` and `base_labels` come from the plain
-    phrases, `labels` adds those of templates of which one line has enough
-    words, and `score` is the largest part of a template found, 0 without one.
+    phrases, `labels` adds those of templates of which one run of words has
+    enough, and `score` is the largest part of a template found, 0 without one.
     A null text counts as empty. Rows come back as often as they went in; rows
     with the same id but other texts are judged apart.
     """
     text = F.coalesce("text", F.lit(""))
     documents = documents.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    found = matching_lines(documents, templates).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("part").alias("score"))
+    found = matching_runs(documents, templates).groupBy("key").agg(F.collect_set("label").alias("more"), F.max("part").alias("score"))
     words = F.when(F.regexp_like("text", F.lit("(?i)license")), words_of(ascii_lower(F.col("text"))))
     n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
     places = documents.select("doc_id", "key", n_words.alias("n_words"), words.alias("words"))

@@ -279,6 +279,15 @@ def test_licenses(spark):
     assert sorted(r.labels for r in found if r.doc_id == 5) == ["", "mit"]
 
 
+def test_licenses_in_runs_of_words(spark):
+    notice = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    apart = f"all {prose(1, 30)} rights {prose(2, 30)} reserved"
+    rows = [(place, f"{prose(3, 20 + place)} {notice} {prose(4, 9)}") for place in range(40)]
+    rows += [(40, apart), (41, prose(5, 50) + " All rights\nare reserved.")]
+    found = scan_licenses(spark.createDataFrame(rows, EMPTY), template_table(spark)).collect()
+    assert {r.doc_id: r.labels for r in found} == {**dict.fromkeys(range(40), "bsd"), 40: "", 41: "proprietary"}
+
+
 def test_url_filter(spark):
     pages = [
         (1, "http://a.net/x?utm_source=q#t", "<link rel='canonical' href='http://b.com/de/1'>"),
