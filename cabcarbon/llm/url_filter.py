@@ -47,6 +47,25 @@ def plain_address(url: Column) -> Column:
     return F.concat_ws("?", F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", "")), F.nullif(F.ltrim(query, F.lit("&")), F.lit("")))
 
 
+def target_of(link: Column, host: Column, path: Column) -> Column:
+    """The whole address that a link means on the page with this host and path.
+
+    Null for a place in the same page and for what is no web address, such as mailto:.
+    """
+    own, rest = (F.regexp_extract(link, r"^([^?#]*)(.*)", group) for group in (1, 2))
+    folder = F.regexp_replace(path, r"[^/]*$", "")
+    whole = F.when(own == "", path).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
+
+    def follow(done: Column, step: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+
+    steps = F.aggregate(F.split(F.regexp_replace(whole, "^/", ""), "/"), F.array().cast("array<string>"), follow)
+    target = F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
+    target = target.when(link.startswith("#") | link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+    return target.otherwise(F.concat(F.lit("http://"), host, F.lit("/"), F.array_join(steps, "/"), rest))
+
+
 def address_edges(pages: DataFrame) -> DataFrame:
     """Pairs of addresses of the same page, as hashes: columns a and b.
 
@@ -55,15 +74,14 @@ def address_edges(pages: DataFrame) -> DataFrame:
     """
     tags = ((CANONICAL_TAG, HREF), (REFRESH_TAG, REFRESH_URL))
     links = [F.regexp_extract(F.regexp_extract("html", tag, 0), target, 1) for tag, target in tags]
-    pages = pages.where(F.instr("url", "://") > 0).select("url", F.array(*links).alias("links"), host_of(F.col("url")).alias("host"))
-    plain = pages.select("url", "links", "host", F.xxhash64(plain_address(F.col("url"))).alias("b"))
+    pages = pages.where(F.instr("url", "://") > 0).select("url", F.array(*links).alias("links"))
+    plain = pages.select("url", "links", F.xxhash64(plain_address(F.col("url"))).alias("b"))
     own = plain.select(F.xxhash64("url").alias("a"), "b")
     link = F.col("link")
-    linked = plain.select("b", "host", F.explode("links").alias("link")).where("link != ''")
-    linked = linked.select("b", "host", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link"))
-    whole = F.when(link.contains("://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
-    whole = whole.when(link.startswith("/"), F.concat(F.lit("http://"), "host", link))
-    linked = linked.select("b", whole.alias("link")).where("link is not null")
+    linked = plain.select("b", "url", F.explode("links").alias("link")).where("link != ''")
+    linked = linked.select("b", "url", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link"))
+    target = target_of(link, host_of(F.col("url")), path_of(F.col("url")))
+    linked = linked.select("b", target.alias("link")).where("link is not null")
     return own.unionAll(linked.select(F.col("b").alias("a"), F.xxhash64(plain_address(link)).alias("b")))
 
 

@@ -27,7 +27,7 @@ from cabcarbon.llm.quality_rules import judge_quality
 from cabcarbon.llm.queries import tokenizer_description
 from cabcarbon.llm.repeated_passages import FmIndex, WaveletMatrix, remove_repeated_passages
 from cabcarbon.llm.toxicity import Swaps, score_toxicity, word_features
-from cabcarbon.llm.url_filter import filter_urls
+from cabcarbon.llm.url_filter import filter_urls, target_of
 from cabcarbon.llm.words import split_words, text_slices
 
 SYLLABLES = ["ba", "do", "ki", "lu", "me", "na", "po", "ri", "su", "ta", "vé", "zo"]
@@ -310,6 +310,25 @@ def test_url_filter(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 7, 8} and len(found) == len(pages)
 
 
+def test_relative_links(spark):
+    targets = {
+        "next.html": "http://r.net/a/b/next.html", "?id=3": "http://r.net/a/b/start?id=3", "../x": "http://r.net/a/x",
+        "./y/../z?u=http://q.net/": "http://r.net/a/b/z?u=http://q.net/", "../../../w": "http://r.net/w", "/v/": "http://r.net/v/",
+        "//s.net/t": "http://s.net/t", "https://s.net/t": "https://s.net/t", "#top": None, "mailto:x@r.net": None,
+    }
+    links = spark.createDataFrame([(link, "r.net", "/a/b/start") for link in targets], "link string, host string, path string")
+    assert {r.link: r.target for r in links.select("link", target_of(links.link, links.host, links.path).alias("target")).collect()} == targets
+    pages = [
+        (1, "http://r.net/a/b/start", '<meta http-equiv="refresh" content="0; url=next.html">'),
+        (2, "http://r.net/a/b/next.html", '<link rel="canonical" href="../x">'),
+        (3, "http://r.net/a/x", ""),
+        (4, "http://r.net/x", ""),
+    ]
+    rules = spark.createDataFrame([("r.net", "/a/b/start", "block")], "rule_host string, rule_path string, verdict string")
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {1, 2, 3}
+
+
 def test_fewest_links_keep_groups_together():
     links = np.array([[5, 9], [9, 5], [7, 7], [9, 2], [3, 4], [4, 3], [5, 2]])
     assert sorted(map(tuple, near_duplicates.fewest_links(links).tolist())) == [(2, 5), (2, 9), (3, 4)]
