@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.decontamination import find_leaks
+from cabcarbon.llm.hard_negatives import mine_hard_negatives
 from cabcarbon.llm.language_model import score_texts
 from cabcarbon.llm.license_scan import scan_licenses, template_table
 from cabcarbon.llm.near_duplicates import group_near_duplicates
@@ -15,9 +17,13 @@ from cabcarbon.llm.packing import pack_documents
 from cabcarbon.llm.personal_data import find_personal_data
 from cabcarbon.llm.quality_rules import judge_quality
 from cabcarbon.llm.repeated_passages import remove_repeated_passages
-from cabcarbon.llm.storage import read_table
+from cabcarbon.llm.storage import read_table, stored
+from cabcarbon.llm.tensored_duplicates import link_near_duplicates
 from cabcarbon.llm.toxicity import score_toxicity
 from cabcarbon.llm.url_filter import filter_urls
+from cabcarbon.llm.vector_codes import encode_vectors, learn_codebooks
+from cabcarbon.llm.vectors import longest, usable, whole_numbers
+from cabcarbon.operators.joins import join_dimension
 
 #: Host, path and verdict of each rule on web addresses.
 URL_RULES = (
@@ -95,3 +101,35 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of documents without passages that occur earlier."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def tensored_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of an earlier one, and which one of each group to keep."""
+    groups = link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, rows of other labels that score just below its positives.
+
+    Every seventh row gets the next label first, as examples of wrong labels.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", label.alias("label"), whole_numbers(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector in one byte per part, with what that loses of it and of all vectors with its label."""
+    vectors = read_table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    vectors = stored(vectors.select("vec_id", "label", whole_numbers(F.col("embedding")).alias("vector")))
+    codebooks = learn_codebooks(vectors, longest(vectors))
+    # Rows without a label belong together, too.
+    label = F.coalesce(F.col("label").cast("string"), F.lit("none"))
+    codes = stored(encode_vectors(vectors, codebooks).withColumn("of_label", label))
+    codes = join_dimension(codes, codes.groupBy("of_label").agg(F.sum("error").alias("label_error")), ["of_label"])
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    listed = ",".join(str(x) for x in codebooks.ravel()).encode()
+    checksum = F.lit(hashlib.sha256(listed).hexdigest()).alias("codebooks_sha256")
+    return codes.select("vec_id", F.concat_ws("", digits).alias("code"), "error", "label_error", checksum)
