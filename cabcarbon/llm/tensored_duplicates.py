@@ -27,8 +27,8 @@ from cabcarbon.llm.words import mixed, signed, text_slices
 
 #: Similarity from which documents are linked, in percent.
 PERCENT = 85
-#: Short keys on either side. Documents of exactly that similarity share a table with a probability of 0.993.
-COLLECTIONS = 6
+#: Short keys on either side. Documents of exactly that similarity share a table with a probability of 0.999.
+COLLECTIONS = 8
 #: Minhashes in a short key.
 HASHES = 3
 #: Shingles that are compared in one task, about.
