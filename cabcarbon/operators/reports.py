@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, FleetSpec, Period
 from cabcarbon.functions.numeric import exact_kg
 from cabcarbon.functions.time import elapsed_seconds, pickup_month
-from cabcarbon.operators.cleaning import in_period
+from cabcarbon.operators.cleaning import filter_period, in_period
 from cabcarbon.operators.enrichment import trip_speed
 from cabcarbon.operators.fleets import fleet_frame
 
@@ -382,3 +382,40 @@ def zone_pair_co2_totals(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -
         F.col("kg").cast("double").alias("total_co2_kg"),
         _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"),
     )
+
+
+def zone_hour_co2(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """``taxi_type, pu_location_id, hour_of_day, avg_co2, trips`` per pickup zone and hour of day.
+
+    Shows whether a heavy hour is heavy everywhere or only in some zones.
+    Trips without a zone form rows of their own.
+    """
+    agg = (
+        report_trips(enriched, period)
+        .groupBy("taxi_type", "pu_location_id", "hour_of_day")
+        .agg(_sum_kg().alias("kg"), F.count(F.lit(1)).alias("trips"))
+    )
+    return agg.select(
+        "taxi_type", "pu_location_id", "hour_of_day", _mean_kg(F.col("kg"), F.col("trips")).alias("avg_co2"), "trips"
+    )
+
+
+def vehicle_switch_co2(enriched: DataFrame, clean: DataFrame, factors: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """What each fleet would have emitted with each vehicle type of the lookup, beside what it did emit.
+
+    Types equal in lower case are one type, with the mean of their factors.
+    The trips are reduced to one row per fleet before the types are paired
+    with them, so the lookup meets a handful of rows.
+    """
+    miles = filter_period(clean, period).groupBy(F.upper("cab_color").alias("taxi_type")).agg(
+        F.sum(F.col("trip_distance").cast("decimal(30,10)")).alias("miles")
+    )
+    emitted = report_trips(enriched, period).groupBy("taxi_type").agg(_sum_kg().cast("double").alias("current_co2_kg"))
+    per_fleet = miles.join(emitted, "taxi_type", "left").select(F.struct("*").alias("fleet"))
+    types = factors.where("vehicle_type is not null and co2_grams_per_mile is not null")
+    types = types.groupBy(F.lower("vehicle_type").alias("vehicle_type")).agg(F.avg("co2_grams_per_mile").alias("grams_per_mile"))
+    # A few fleets, as one array on every vehicle type.
+    fleets = per_fleet.agg(F.collect_list("fleet").alias("fleets")).withColumn("every", F.lit(1))
+    both = types.withColumn("every", F.lit(1)).join(F.broadcast(fleets), "every").select("vehicle_type", "grams_per_mile", F.inline("fleets"))
+    switched = F.col("miles").cast("double") * F.col("grams_per_mile") / 1000.0
+    return both.select("taxi_type", "vehicle_type", "grams_per_mile", switched.alias("switched_co2_kg"), "current_co2_kg")

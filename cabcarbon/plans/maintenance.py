@@ -24,6 +24,7 @@ from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, Flee
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators import enrichment
 from cabcarbon.operators.cleaning import filter_period
+from cabcarbon.operators.profile import lookup_multiplicity
 from cabcarbon.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from cabcarbon.sources.conform import MissingTimestampColumn, conform_layout
 from cabcarbon.sources.trip_files import group_by_schema
@@ -31,7 +32,7 @@ from cabcarbon.sources.writers import (
     list_files,
     path_exists,
     read_enriched,
-    rebalance_by_month,
+    replace_months,
     write_enriched_partition,
 )
 
@@ -80,12 +81,13 @@ def resumable_enrich(
     period: Period = DEFAULT_PERIOD,
     fallback: float = DEFAULT_RULES.exact_fallback_gpm,
 ) -> DataFrame:
-    """Write the enriched table year by year, skipping fleet-months the ledger marks as done.
+    """Write the enriched table year by year, skipping fleet-months that are complete.
 
     Each year's fleet-months are written in one job with dynamic partition
-    overwrite, which replaces every written fleet-month folder whole (so a
-    folder left half-written by a stop is redone), then recorded in the
-    ledger.  Returns the stored table.
+    overwrite, which replaces every written fleet-month folder whole, then
+    recorded in the ledger.  After a stop between the two, a fleet-month that
+    has all its rows is recorded without writing it again, and only one left
+    half-written is redone.  Returns the stored table.
     """
     spark = clean.sparkSession
     trips = filter_period(clean, period)
@@ -94,8 +96,19 @@ def resumable_enrich(
     # One row per fleet-month with trips: at most fleets x months rows.
     wanted = trips.groupBy("cab_color", "month_start").agg(F.count(F.lit(1)).alias("trip_rows"))
     done = _read_ledger(spark, ledger_path, _LEDGER_SCHEMA).select("cab_color", "month_start")
+    wanted = wanted.join(done, ["cab_color", "month_start"], "left_anti")
+    if path_exists(spark, enriched_path):
+        stored = read_enriched(spark, enriched_path).groupBy("cab_color", "month_start").agg(F.count(F.lit(1)).alias("stored_rows"))
+        wanted = wanted.join(stored, ["cab_color", "month_start"], "left")
+    else:
+        wanted = wanted.withColumn("stored_rows", F.lit(None).cast("long"))
+    factor_rows = {r["cab_color"]: r["factor_rows"] for r in lookup_multiplicity(factors, fleets).collect()}
     # Computed once: at most one row per fleet and month of the period.
-    remaining = wanted.join(done, ["cab_color", "month_start"], "left_anti").collect()
+    remaining = wanted.collect()
+    complete = [r for r in remaining if r["stored_rows"] == r["trip_rows"] * factor_rows.get(r["cab_color"], 0)]
+    if complete:
+        spark.createDataFrame([tuple(r)[:3] for r in complete], _LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+    remaining = [r for r in remaining if r not in complete]
     years = sorted({r["month_start"].year for r in remaining})
     for year in years:
         year_period = Period(dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
@@ -107,14 +120,7 @@ def resumable_enrich(
             F.broadcast(todo.select("cab_color", "month_start")), ["cab_color", "month_start"], "left_semi"
         )
         enriched = enrichment.enrich_trips(year_trips.drop("month_start"), factors, fleets, year_period, fallback)
-        staged = enriched.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
-        (
-            rebalance_by_month(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("cab_color", "month_start")
-            .parquet(enriched_path)
-        )
+        replace_months(enriched.withColumn("month_start", pickup_month(F.col("pickup_datetime"))), enriched_path)
         todo.write.mode("append").parquet(ledger_path)
     if not path_exists(spark, enriched_path):
         return spark.createDataFrame([], ENRICHED_SCHEMA)
@@ -141,20 +147,18 @@ def incremental_load(
     ledger with its column names (used by the timestamp guard of later runs).
     """
     ledger = _read_ledger(spark, ledger_path, _FILE_LEDGER_SCHEMA)
-    # The ledger holds one short row per file: small metadata, read whole.
-    recorded = {r["file_path"]: (r["cab_color"], r["columns"]) for r in ledger.collect()}
+    fleet_of = {fleet.name: fleet for fleet, _ in sources}
+    present = [(path, fleet.name) for fleet, location in sources for path in list_files(spark, location)]
+    listed = spark.createDataFrame(present, "file_path string, cab_color string")
     new: dict[str, list[str]] = {}
-    fleet_of: dict[str, FleetSpec] = {}
-    for fleet, location in sources:
-        fleet_of[fleet.name] = fleet
-        for path in list_files(spark, location):
-            if path not in recorded:
-                new.setdefault(fleet.name, []).append(path)
+    for row in listed.join(ledger.select("file_path"), "file_path", "left_anti").orderBy("file_path").collect():
+        new.setdefault(row["cab_color"], []).append(row["file_path"])
+    # The column names that occur in any loaded file of a fleet: a few dozen.
+    known = ledger.select("cab_color", F.explode("columns").alias("name")).distinct().collect()
     for fleet_name, paths in new.items():
         fleet = fleet_of[fleet_name]
         groups = group_by_schema(spark, paths)
-        seen = {name for key in groups for name, _ in key}
-        seen.update(c for color, cols in recorded.values() if color == fleet_name for c in cols)
+        seen = {name for key in groups for name, _ in key} | {r["name"] for r in known if r["cab_color"] == fleet_name}
         for column in (fleet.pickup_column, fleet.dropoff_column):
             if column.lower() not in seen:
                 raise MissingTimestampColumn(f"no {fleet.name} trip file has the column {column}")
@@ -174,4 +178,5 @@ def incremental_load(
             ).write.mode("append").parquet(ledger_path)
     if not path_exists(spark, raw_path):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    # The folders' load_file would come back as a column of its own.
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, Period
-from cabcarbon.operators import cleaning, enrichment, factors, profile, quality, reports
-from cabcarbon.plans import best_stage, maintenance, stages
+from cabcarbon.operators import cleaning, co2_shares, enrichment, factors, profile, quality, report_audit, reports
+from cabcarbon.operators import hourly_series
+from cabcarbon.plans import best_stage, maintenance, stages, updates
 from cabcarbon.plans.workspace import run_dir
+from cabcarbon.schema import CLEAN_COLUMNS
 from cabcarbon.sources.conform import conform_trips
 from cabcarbon.sources.factors import load_emission_factors as parse_factor_table
 from cabcarbon.sources.tables import TRIP_LAYOUTS, read_factor_table, read_layouts, read_raw_trips, table_path
 from cabcarbon.sources.trip_files import read_trip_folders
+from cabcarbon.sources.writers import write_enriched, write_table
 
 # --------------------------------------------------------------------- inputs
 
@@ -191,8 +194,13 @@ def source_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_co2_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fleet's highest-CO2 trip of the period."""
-    return reports.largest_co2_trip(_enriched(spark, data_dir))
+    """Each fleet's highest-CO2 trip of the period.
+
+    Repeated trips stay in: they cannot change which one is highest, and
+    collapsing them would shuffle every trip.
+    """
+    trips = cleaning.filter_valid_trips(raw_trips(spark, data_dir))
+    return reports.largest_co2_trip(enrichment.enrich_trips(trips, load_emission_factors(spark, data_dir)))
 
 
 def co2_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,8 +344,12 @@ def emissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run load, clean, enrich and report in a row; the report files written."""
-    return emissions_report(spark, data_dir)
+    """Read the folder as trip files of any layout, then clean, enrich and report; the report files written."""
+    warehouse = _warehouse(spark, "files-to-reports")
+    sources = [(fleet, table_path(data_dir, name)) for name, fleet in TRIP_LAYOUTS]
+    stages.load(spark, read_trip_folders(spark, sources), read_factor_table(spark, data_dir), warehouse)
+    stages.clean(spark, warehouse)
+    return stages.report(spark, stages.enrich(spark, warehouse).enriched, warehouse.reports)
 
 
 def rebuild_enriched_month(
@@ -369,11 +381,19 @@ def incremental_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_stage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked bucket reports from each fleet's most advanced stored stage."""
+    """Ranked bucket reports from each fleet's most advanced stored stage.
+
+    Only the first fleet is fully enriched here.  The others have got as far
+    as their CO2, so their speed and calendar buckets are derived.
+    """
     warehouse = _cleaned(spark, data_dir, "best-stage")
-    stages.enrich(spark, warehouse)
-    trips = best_stage.best_stage_trips(spark, [warehouse.enriched_table(spark), warehouse.read_clean(spark)])
-    return reports.rank_buckets(reports.all_bucket_reports(trips))
+    first = F.col("cab_color") == DEFAULT_FLEETS[0].name
+    enriched = enrichment.enrich_trips(warehouse.read_clean(spark), warehouse.read_factors(spark))
+    write_enriched(enriched.where(first), warehouse.enriched)
+    with_co2 = f"{warehouse.root}/trips_with_co2"
+    write_table(enriched.where(~first).select(*CLEAN_COLUMNS, "trip_co2_kgs"), with_co2)
+    stored = [warehouse.enriched_table(spark), spark.read.parquet(with_co2), warehouse.read_clean(spark)]
+    return reports.rank_buckets(reports.all_bucket_reports(best_stage.best_stage_trips(spark, stored)))
 
 
 def zone_co2_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,3 +433,58 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def co2_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, total and mean CO2 per fleet for each pickup and dropoff zone pair."""
     return reports.zone_pair_co2_totals(_enriched(spark, data_dir))
+
+
+def zone_hour_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per trip by fleet, pickup zone and hour of day."""
+    return reports.zone_hour_co2(_enriched(spark, data_dir))
+
+
+def vehicle_switch_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 of each fleet had it driven each vehicle type of the lookup, beside its real CO2."""
+    clean, lookup = _clean(spark, data_dir), load_emission_factors(spark, data_dir)
+    return reports.vehicle_switch_co2(enrichment.enrich_trips(clean, lookup), clean, lookup)
+
+
+def hourly_emission_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 emitted in every clock hour, each trip's CO2 spread over the time it drove."""
+    return hourly_series.hourly_emission_series(_enriched(spark, data_dir))
+
+
+def co2_share_by_tenth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each fleet's CO2 that each tenth of its trips causes, heaviest trips first."""
+    path = f"{run_dir(spark, 'co2-values')}/trips_per_value"
+    write_table(co2_shares.trips_per_co2_value(_enriched(spark, data_dir)), path)
+    return co2_shares.co2_share_by_tenth(spark.read.parquet(path))
+
+
+def co2_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the monthly totals count twice through refunds and miss through unknown passenger counts."""
+    return report_audit.co2_report_gaps(raw_trips(spark, data_dir), load_emission_factors(spark, data_dir))
+
+
+def apply_new_month(spark: SparkSession, data_dir: str, month: str = "2024-12") -> DataFrame:
+    """Store the tables of all earlier files, then add one month's files; the months of the enriched table.
+
+    Rows and CO2 of each fleet-month before and after the update.
+    """
+    warehouse = _warehouse(spark, "new-month")
+    new = F.col("source_file").isin([f"{fleet.name}_tripdata_{month}.parquet" for fleet in DEFAULT_FLEETS])
+    layouts = read_layouts(spark, data_dir)
+    stages.load(spark, [(fleet, df.where(~new)) for fleet, df in layouts], read_factor_table(spark, data_dir), warehouse)
+    stages.clean(spark, warehouse)
+    stages.enrich(spark, warehouse)
+    arrived = conform_trips([(fleet, df.where(new)) for fleet, df in layouts])
+    months = updates.apply_trip_file(spark, warehouse, arrived, month)
+    return months.where("trips_after > 0").drop("trips_removed", "trips_added")
+
+
+def apply_new_factors(spark: SparkSession, data_dir: str, fleet: str = "green") -> DataFrame:
+    """Store the enriched table under a lookup without one fleet's own type, then bring it up to the whole lookup."""
+    warehouse = _warehouse(spark, "new-factors")
+    lookup = read_factor_table(spark, data_dir)
+    own = F.coalesce(F.lower("vehicle_type") == f"{fleet}_taxi", F.lit(False))
+    stages.load(spark, read_layouts(spark, data_dir), lookup.where(~own), warehouse)
+    stages.clean(spark, warehouse)
+    stages.enrich(spark, warehouse)
+    return updates.apply_factors(spark, warehouse, parse_factor_table(lookup))

@@ -66,7 +66,8 @@ class Warehouse:
         return f"{self.root}/findings/{name}"
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RAW_SCHEMA).parquet(self.raw)
+        """Raw trips, those in folders of their own for single deliveries included."""
+        return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True).parquet(self.raw)
 
     def read_factors(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(FACTOR_SCHEMA).parquet(self.factors)

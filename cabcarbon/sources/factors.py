@@ -41,7 +41,11 @@ def load_emission_factors(table: DataFrame) -> DataFrame:
     )
 
 
+def read_factor_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed lookup CSV with every column as text, spaces kept; a doubled quote stands for one."""
+    return spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+
+
 def read_emission_factor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed lookup CSV as text, then parse it like :func:`load_emission_factors`."""
-    table = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return load_emission_factors(table)
+    return load_emission_factors(read_factor_text(spark, path))

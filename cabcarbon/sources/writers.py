@@ -84,6 +84,20 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return stored.select(*CLEAN_COLUMNS, "month_start")
 
 
+def replace_months(df: DataFrame, path: str) -> None:
+    """Replace the fleet-month folders that ``df`` has rows of, and no others.
+
+    ``df`` has ``cab_color`` and ``month_start`` and must not read from ``path``.
+    """
+    (
+        rebalance_by_month(df)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("cab_color", "month_start")
+        .parquet(path)
+    )
+
+
 def write_enriched_partition(df: DataFrame, path: str, fleet: str, month_start) -> None:
     """Overwrite one fleet-month partition folder with ``df`` (which may be empty)."""
     data_columns = [c for c in ENRICHED_COLUMNS if c != "cab_color"]
@@ -191,6 +205,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

@@ -25,6 +25,8 @@ STORING = {
     "rebuild_enriched_month",
     "resume_enrichment",
     "incremental_trip_load",
+    "apply_new_month",
+    "apply_new_factors",
     "best_stage_reports",
 }
 ODD = os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
