@@ -74,6 +74,22 @@ def enrich_trips_pattern(
     return enrich_with_factors(clean, pattern_factor_lookup(factors, fleets), period)
 
 
+def listed_factors(factors: DataFrame, fleets: Sequence[FleetSpec], fallback: float) -> DataFrame:
+    """``cab_color, factors``: each fleet's exact factors as one array, equal ones once with their number."""
+    values = exact_factor_lookup(factors, fleets, fallback).groupBy("cab_color", F.col("co2_grams_per_mile").alias("gpm"))
+    return values.agg(F.count(F.lit(1)).alias("n")).groupBy("cab_color").agg(F.collect_list(F.struct("gpm", "n")).alias("factors"))
+
+
+def kg_over_listed_factors() -> Column:
+    """A trip's CO2 added up over the lookup rows that match its fleet, from the array ``factors``."""
+
+    def add(total: Column, factor: Column) -> Column:
+        kg = exact_kg(trip_co2_kgs(F.col("trip_distance"), factor["gpm"]))
+        return (total + kg * factor["n"]).cast(KG_DECIMAL)
+
+    return F.aggregate("factors", F.lit(0).cast(KG_DECIMAL), add)
+
+
 def factor_policy_comparison(
     clean: DataFrame,
     factors: DataFrame,
@@ -88,23 +104,16 @@ def factor_policy_comparison(
     under every exact factor (one enriched row per factor) and under the
     pattern factor.
     """
-    exact = exact_factor_lookup(factors, fleets, fallback).groupBy("cab_color").agg(
-        F.collect_list("co2_grams_per_mile").alias("exact_factors")
-    )
+    exact = listed_factors(factors, fleets, fallback)
     per_fleet_factors = exact.join(pattern_factor_lookup(factors, fleets), "cab_color", "left").select(
-        "cab_color", "exact_factors", F.col("co2_grams_per_mile").alias("pattern_factor")
+        "cab_color", "factors", F.col("co2_grams_per_mile").alias("pattern_factor")
     )
     trips = filter_period(clean, period).select("cab_color", "pickup_datetime", "trip_distance")
     joined = join_dimension(trips, per_fleet_factors, ["cab_color"])
     miles = F.col("trip_distance")
-    exact_kg_of_trip = F.aggregate(
-        F.transform("exact_factors", lambda f: exact_kg(trip_co2_kgs(miles, f))),
-        F.lit(0).cast(KG_DECIMAL),
-        lambda acc, x: (acc + x).cast(KG_DECIMAL),
-    )
     totals = joined.groupBy("cab_color").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(exact_kg_of_trip).alias("exact_kg"),
+        F.sum(kg_over_listed_factors()).alias("exact_kg"),
         F.sum(exact_kg(trip_co2_kgs(miles, F.col("pattern_factor")))).alias("pattern_kg"),
     )
     listed = fleet_frame(clean.sparkSession, fleets).select("cab_color", "fleet_order")
@@ -114,7 +123,7 @@ def factor_policy_comparison(
     return out.select(
         "cab_color",
         F.coalesce(F.col("trips"), F.lit(0).cast("long")).alias("trips"),
-        F.when(F.size("exact_factors") == 1, F.col("exact_factors")[0]).alias("exact_factor"),
+        F.when((F.size("factors") == 1) & (F.col("factors")[0]["n"] == 1), F.col("factors")[0]["gpm"]).alias("exact_factor"),
         "pattern_factor",
         F.coalesce(F.col("exact_kg").cast("double"), F.lit(0.0)).alias("exact_total_kg"),
         F.when(F.col("pattern_factor").isNotNull(), F.coalesce(F.col("pattern_kg").cast("double"), F.lit(0.0))).alias(

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
-from cabcarbon.functions.numeric import KG_DECIMAL, canonical_double, exact_kg
+from cabcarbon.functions.numeric import canonical_double
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators.cleaning import filter_period, filter_plausible, in_period, is_valid
-from cabcarbon.operators.enrichment import trip_co2_kgs
-from cabcarbon.operators.factors import exact_factor_lookup
+from cabcarbon.operators.enrichment import kg_over_listed_factors, listed_factors
 from cabcarbon.operators.joins import join_dimension
 from cabcarbon.operators.fleets import per_fleet
 from cabcarbon.operators.quality import trip_groups
@@ -288,24 +287,16 @@ def trip_funnel(
     period.
     """
     groups = trip_groups(raw.select(*FLEET_TRIP_KEY))
-    per_fleet_factors = exact_factor_lookup(factors, fleets).groupBy("cab_color").agg(
-        F.collect_list("co2_grams_per_mile").alias("gpm")
-    )
-    flagged = join_dimension(groups, per_fleet_factors, ["cab_color"], "left")
-    enriched = is_valid(rules) & F.coalesce(in_period(period), F.lit(False)) & F.col("gpm").isNotNull()
-    miles = F.col("trip_distance")
-    kg = F.aggregate(
-        F.transform("gpm", lambda f: exact_kg(trip_co2_kgs(miles, f))),
-        F.lit(0).cast(KG_DECIMAL),
-        lambda acc, x: (acc + x).cast(KG_DECIMAL),
-    )
+    flagged = join_dimension(groups, listed_factors(factors, fleets, rules.exact_fallback_gpm), ["cab_color"], "left")
+    enriched = is_valid(rules) & F.coalesce(in_period(period), F.lit(False)) & F.col("factors").isNotNull()
+    factor_rows = F.aggregate("factors", F.lit(0).cast("long"), lambda total, factor: total + factor["n"])
     # Per fleet and month first (a few hundred rows), then one row: no distinct count over all trips.
     per_month = flagged.groupBy("cab_color", pickup_month(F.col("pickup_datetime")).alias("month_start")).agg(
         F.sum("copies").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(is_valid(rules)).alias("clean_rows"),
-        F.sum(F.when(enriched, F.size("gpm"))).alias("enriched_rows"),
-        F.sum(F.when(enriched, kg)).alias("kg"),
+        F.sum(F.when(enriched, factor_rows)).alias("enriched_rows"),
+        F.sum(F.when(enriched, kg_over_listed_factors())).alias("kg"),
     )
     return per_month.agg(
         F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("long").alias("raw_rows"),

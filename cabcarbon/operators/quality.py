@@ -34,7 +34,7 @@ def trip_groups(trips: DataFrame, *, payment_types: bool = False) -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("copies")]
     if payment_types:
-        aggs.append(F.count_distinct("payment_type").alias("payment_types"))
+        aggs.append(F.size(F.collect_set("payment_type")).cast("long").alias("payment_types"))
     return trips.groupBy(*FLEET_TRIP_KEY).agg(*aggs)
 
 

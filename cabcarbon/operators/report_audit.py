@@ -13,29 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
-from cabcarbon.functions.numeric import KG_DECIMAL, exact_kg
 from cabcarbon.functions.time import pickup_month
 from cabcarbon.operators.cleaning import distance_ok, duration_ok, filter_period, is_valid
-from cabcarbon.operators.enrichment import trip_co2_kgs
-from cabcarbon.operators.factors import exact_factor_lookup
+from cabcarbon.operators.enrichment import kg_over_listed_factors, listed_factors
 from cabcarbon.operators.joins import join_dimension
 from cabcarbon.schema import FLEET_TRIP_KEY
 
 
-def _kg_over_all_factors() -> Column:
-    """A trip's CO2, added up over the lookup rows that match its fleet."""
-
-    def add(total: Column, factor: Column) -> Column:
-        kg = exact_kg(trip_co2_kgs(F.col("trip_distance"), factor["gpm"]))
-        return (total + kg * factor["n"]).cast(KG_DECIMAL)
-
-    return F.aggregate("factors", F.lit(0).cast(KG_DECIMAL), add)
-
-
 def co2_report_gaps(
     raw: DataFrame,
     factors: DataFrame,
@@ -55,17 +43,14 @@ def co2_report_gaps(
     trips = filter_period(raw, period).groupBy(*same, F.abs(total).alias("size")).agg(
         F.max(F.when(total < 0, 1).otherwise(0)).alias("negative"), F.max(F.when(total < 0, 0).otherwise(1)).alias("other")
     )
-    # Equal factors travel once, with their number.
-    equal = exact_factor_lookup(factors, fleets, rules.exact_fallback_gpm).groupBy("cab_color", F.col("co2_grams_per_mile").alias("gpm"))
-    listed = equal.agg(F.count(F.lit(1)).alias("n")).groupBy("cab_color").agg(F.collect_list(F.struct("gpm", "n")).alias("factors"))
     unknown = F.col("passenger_count").isNull() & distance_ok(rules) & duration_ok(rules)
     trips = trips.withColumn("kept", is_valid(rules)).withColumn("unknown", F.coalesce(unknown, F.lit(False))).where("kept or unknown")
     refunds = F.col("negative") * F.col("other")
     rows = F.col("negative") + F.col("other")
-    trips = join_dimension(trips, listed, ["cab_color"]).select(
+    trips = join_dimension(trips, listed_factors(factors, fleets, rules.exact_fallback_gpm), ["cab_color"]).select(
         F.upper("cab_color").alias("taxi_type"),
         pickup_month(F.col("pickup_datetime")).alias("month_start"),
-        _kg_over_all_factors().alias("kg"),
+        kg_over_listed_factors().alias("kg"),
         F.when(F.col("kept"), rows).otherwise(0).alias("reported"),
         F.when(F.col("kept"), refunds).otherwise(0).alias("refunds"),
         F.when(F.col("unknown"), rows - refunds).otherwise(0).alias("missing"),

@@ -332,8 +332,10 @@ def enrich_trips_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six report CSV files from the enriched trips; ``report_file, data_rows``."""
-    folder = run_dir(spark, "reports")
-    return stages.report(spark, _enriched(spark, data_dir), folder)
+    warehouse = _warehouse(spark, "reports")
+    # Several jobs read the enriched trips: store them once.
+    write_enriched(_enriched(spark, data_dir), warehouse.enriched)
+    return stages.report(spark, warehouse.enriched_table(spark), warehouse.reports)
 
 
 def emissions_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,10 @@ from cabcarbon.operators.quality import CHECKS
 from cabcarbon.operators.fleets import per_fleet
 from cabcarbon.schema import CLEAN_COLUMNS, FLEET_TRIP_KEY
 from cabcarbon.sources.conform import conform_layout, require_timestamps
-from cabcarbon.sources.writers import path_exists
+
+
+# Tasks that write the trips of one fleet-month in a micro-batch.
+FILES_PER_MONTH = 4
 
 
 @dataclass(frozen=True)
@@ -129,12 +132,13 @@ def write_enriched_table(
 ) -> StreamingQuery:
     """Append enriched trips to a table partitioned by fleet and pickup month.
 
-    Each micro-batch is first grouped by fleet-month, so it adds one file per
-    fleet-month it touches instead of one per task and fleet-month.
+    Each micro-batch is first grouped by fleet-month, so it adds up to
+    ``FILES_PER_MONTH`` files per fleet-month it touches instead of one per
+    task, and a hot month is written by several tasks.
     """
     staged = stream.withColumn("month_start", pickup_month(F.col("pickup_datetime")))
     writer = (
-        staged.repartition("cab_color", "month_start")
+        staged.repartition("cab_color", "month_start", F.pmod(F.xxhash64("pickup_datetime", "total_amount"), F.lit(FILES_PER_MONTH)))
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("cab_color", "month_start")
@@ -206,15 +210,10 @@ def trip_copy_stream(raw: DataFrame) -> DataFrame:
 
 def _record_repeated_trips(path: str):
     def record(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again replaces its own folder. A trip touched by several
+        # batches is listed by each, and counted once when the table is read.
         repeated = batch.where(F.col("copies") > 1).select(*FLEET_TRIP_KEY)
-        spark = batch.sparkSession
-        if path_exists(spark, path):
-            known = spark.read.parquet(path)
-            # Copies only grow, so a trip once repeated stays repeated; a replayed
-            # batch finds its trips already recorded and appends nothing.
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in FLEET_TRIP_KEY]
-            repeated = repeated.alias("new").join(known.alias("old"), same, "left_anti")
-        repeated.write.mode("append").parquet(path)
+        repeated.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return record
 
@@ -229,7 +228,7 @@ def check_result(
     spark: SparkSession, row_checks: DataFrame, repeated: DataFrame, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS
 ) -> DataFrame:
     """The five checks per fleet from the stored row counts and repeated trips."""
-    dup = repeated.groupBy("cab_color").agg(F.count(F.lit(1)).alias("duplicates_remaining"))
+    dup = repeated.select(*FLEET_TRIP_KEY).distinct().groupBy("cab_color").agg(F.count(F.lit(1)).alias("duplicates_remaining"))
     zero = F.lit(0).cast("long")
     full = per_fleet(spark, row_checks.join(dup, "cab_color", "full"), fleets, defaults={c: zero for c in CHECKS})
     ok = F.lit(True)
