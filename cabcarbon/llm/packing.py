@@ -7,9 +7,11 @@ number of documents. Every document then looks up its place in the plan.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,6 @@ LARGE_SHARE = 1 / 6
 GROUP_COUNTS = (12, 24, 48)
 #: Pieces that are numbered together.
 BUCKET_ROWS = 100_000
-TEXT_BYTES = 4 << 20
 MAX_KNOWN_UNITS = 500_000
 #: Strings that the tokenizer reads as one token wherever they stand.
 SPECIAL = (b"<|startoftext|>", b"<|endoftext|>")
@@ -94,6 +95,16 @@ class Encoder:
         return ids, np.bincount(units.owner, weights=count, minlength=len(texts)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def encoder(description: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that each learns from those before it.
+
+    Spark runs a task per core, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(description)
+
+
 def split_units(texts: Texts):
     """Cut texts at white space, and after each ASCII letter that an ASCII mark or digit follows."""
     data = texts.data
@@ -106,9 +117,9 @@ def tokenise(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: i
     """The pieces of each document: its ids and `end_id`, cut only where they exceed `capacity`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Encoder(tokenizer_json)
+        known = encoder(tokenizer_json)
         for batch in batches:
-            for texts in text_slices(batch.column("text"), TEXT_BYTES):
+            for texts in text_slices(batch.column("text")):
                 ids, counts = known.encode(texts)
                 rows = []
                 edge = 0
