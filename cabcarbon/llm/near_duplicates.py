@@ -37,7 +37,7 @@ BLOCK_SHINGLES = 1_000_000
 #: Keys that a task chains together before they are shuffled, about.
 KEYS_AT_ONCE = 125_000
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, low long, high long, first array<long>"
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, low long, high long, least long, first array<long>"
 CHAIN_SCHEMA = "deal long, shingle long, smallest long, largest long, a long, b long"
 
 
@@ -91,6 +91,7 @@ def signatures(documents: DataFrame) -> DataFrame:
     """For each document the size and a 128-bit hash of its shingle set, and the first shingles of it.
 
     So many come first that a similar document has to share one of its own first.
+    `least` is made of two minhashes, which most copies of a text have in common.
     """
     common, frequency = common_shingles(documents)
 
@@ -100,11 +101,14 @@ def signatures(documents: DataFrame) -> DataFrame:
                 size = len(texts)
                 owner, shingles = shingle_sets(texts)
                 counts = np.bincount(owner, minlength=size)
-                sums = []
+                sums, least, filled = [], np.zeros(size, np.uint64), np.flatnonzero(counts)
+                ends = np.cumsum(counts)
                 for salt in (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D):
-                    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(salt)))])
-                    ends = np.cumsum(counts)
+                    salted = mixed(shingles ^ np.uint64(salt))
+                    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(salted)])
                     sums.append(signed(total[ends] - total[ends - counts]))
+                    if len(filled):
+                        least[filled] = mixed(least[filled] + np.minimum.reduceat(salted, (ends - counts)[filled]))
                 place = np.minimum(np.searchsorted(common, shingles), max(len(common) - 1, 0))
                 often = np.zeros(len(shingles), np.int64)
                 if len(common):
@@ -116,8 +120,8 @@ def signatures(documents: DataFrame) -> DataFrame:
                 edges = np.concatenate([[0], np.cumsum(np.bincount(owner[leading], minlength=size))]).astype(np.int32)
                 first = pa.ListArray.from_arrays(pa.array(edges), pa.array(signed(shingles[order][leading])))
                 ids = batch.column("doc_id").slice(texts.first, size)
-                arrays = [ids, pa.array(counts.astype(np.int64)), *map(pa.array, sums), first]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "low", "high", "first"])
+                arrays = [ids, pa.array(counts.astype(np.int64)), *map(pa.array, sums), pa.array(signed(least)), first]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_shingles", "low", "high", "least", "first"])
 
     return documents.select("doc_id", "text").mapInArrow(sign, SIGNATURE_SCHEMA)
 
@@ -381,11 +385,17 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     signed_documents = stored(signatures(documents))
     same = signed_documents.where("n_shingles > 0").groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("b"))
-    copies = signed_documents.drop("first").join(same, ["n_shingles", "low", "high"]).where("doc_id != b")
+    copies = signed_documents.drop("first", "least").join(same, ["n_shingles", "low", "high"]).where("doc_id != b")
     copies = stored(copies.select("doc_id", "b"))
     distinct = join_facts(signed_documents.where("n_shingles > 0"), copies.select("doc_id"), "left_anti")
-    chains = distinct.select("doc_id", "n_shingles", F.col("first").alias("keys")).mapInArrow(chains_within, CHAIN_SCHEMA)
-    coarse = stored(connected_components(links_of_chains(chains)).withColumnRenamed("node", "doc_id"))
+    # One document stands for those that have `least` in common. So tasks that meet different copies
+    # of a text name the same document, and no links between the tasks' choices are left to make.
+    heads = distinct.groupBy("least").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head != last")
+    heads = stored(distinct.join(heads, "least").select("doc_id", "head").distinct())
+    known = join_facts(distinct, heads).select(F.coalesce("head", "doc_id").alias("doc_id"), "n_shingles", F.col("first").alias("keys"))
+    links = links_of_chains(known.mapInArrow(chains_within, CHAIN_SCHEMA))
+    links = links.unionAll(heads.where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
+    coarse = stored(connected_components(links).withColumnRenamed("node", "doc_id"))
     chains = chains_of_parts(documents, coarse)
     candidates = connected_components(links_of_chains(chains)).withColumnRenamed("node", "doc_id")
     sizes = distinct.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -8,6 +8,7 @@ words end.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -78,10 +79,16 @@ class Words:
         return np.cumsum(self.counts) - self.counts
 
 
+#: The C library's function that returns freed memory to the system, where it has one.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a column of texts into groups of about `limit` bytes; nulls are empty texts.
 
-    A longer text makes a group of its own: texts are never cut.
+    A longer text makes a group of its own: texts are never cut. After the last
+    group the memory that was needed is given back, since Python workers live
+    on between tasks and share their machine with others.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -89,6 +96,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     for begin in range(0, len(column), COPIED_ROWS):
         part = pc.fill_null(column.slice(begin, COPIED_ROWS).cast(pa.large_string()), "")
         yield from _slices(part, begin, limit)
+    if _trim:
+        _trim(0)
 
 
 def _slices(column: pa.Array, begin: int, limit: int) -> Iterator[Texts]:
