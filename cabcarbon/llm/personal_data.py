@@ -23,6 +23,10 @@ from cabcarbon.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 #: Label 0 is "none"; cards and phone numbers may span words, so they have a label for their later words.
+#: Marked words that are labelled together, about; a longer run of them is labelled whole.
+WORDS_AT_ONCE = 20_000
+#: Labelled rows that a field is fitted to, at most.
+MAX_EXAMPLES = 2000
 LABELS = ("none", "email", "ip", "card", "card+", "phone", "phone+")
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -139,22 +143,19 @@ class RandomField:
                 square += 0.01 * (slope**2 - square)
                 weight += 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
-    def scores(self, sequences: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
-        """Label scores of every word, padded to the longest sequence, and the lengths."""
-        lengths = np.array([len(words) for words in sequences])
-        scores = np.zeros((len(sequences), lengths.max(), len(LABELS)))
-        for row, words in enumerate(sequences):
-            for place, features in enumerate(words):
-                known = [self.column[name] for name in features if name in self.column]
-                scores[row, place] = self.emission[known].sum(0)
-        return scores, lengths
+    def scores(self, words: Iterable[list[str]], size: int) -> np.ndarray:
+        """Label scores of each of the `size` words of a sequence."""
+        scores = np.zeros((size, len(LABELS)))
+        for place, features in enumerate(words):
+            scores[place] = self.emission[[self.column[name] for name in features if name in self.column]].sum(0)
+        return scores
 
     def _slopes(self, sequences: list[tuple[list[list[str]], list[int]]]) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected feature counts, by the forward-backward recursions."""
         emission, transition = np.zeros_like(self.emission), np.zeros_like(self.transition)
-        scores, lengths = self.scores([words for words, _ in sequences])
-        for row, (words, labels) in enumerate(sequences):
-            local, size = np.exp(scores[row, : lengths[row]]), lengths[row]
+        for words, labels in sequences:
+            size = len(words)
+            local = np.exp(self.scores(words, size))
             step = np.exp(self.transition)
             forward, backward = np.zeros_like(local), np.ones_like(local)
             forward[0] = step[-1] * local[0]
@@ -176,24 +177,39 @@ class RandomField:
             transition[-1, labels[0]] += 1
         return emission, transition
 
-    def decode(self, sequences: list[list[list[str]]]) -> list[np.ndarray]:
-        """The best labels of each sequence: Viterbi over all sequences at once."""
-        if not sequences:
-            return []
-        scores, lengths = self.scores(sequences)
-        rows, longest, size = scores.shape
-        best = self.transition[-1] + scores[:, 0]
-        back = np.tile(np.arange(size), (longest, rows, 1))
+    def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
+        """The best labels of each sequence, given the label scores of its words.
+
+        Sequences of similar length are decoded together, so that little room goes to filling up the shorter ones.
+        """
+        labels: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sequences)
+        waiting = sorted(range(len(sequences)), key=lambda row: len(sequences[row]))
+        while waiting:
+            longest = len(sequences[waiting[-1]])
+            shortest = next(place for place, row in enumerate(waiting) if 2 * len(sequences[row]) >= longest)
+            together, waiting = waiting[shortest:], waiting[:shortest]
+            for row, found in zip(together, self._viterbi([sequences[row] for row in together]), strict=True):
+                labels[row] = found
+        return labels
+
+    def _viterbi(self, sequences: list[np.ndarray]) -> Iterator[np.ndarray]:
+        lengths = np.array([len(scores) for scores in sequences])
+        rows, longest, size = len(sequences), int(lengths.max()), len(LABELS)
+        scores = np.zeros((longest, rows, size))
+        for row, own in enumerate(sequences):
+            scores[: len(own), row] = own
+        best = self.transition[-1] + scores[0]
+        back = np.tile(np.arange(size, dtype=np.int8), (longest, rows, 1))
         for place in range(1, longest):
             paths = best[:, :, None] + self.transition[:-1]
             live = place < lengths
             back[place, live] = paths[live].argmax(1)
-            best[live] = paths[live].max(1) + scores[live, place]
-        labels = np.zeros((rows, longest), np.int64)
-        labels[:, -1] = best.argmax(1)
+            best[live] = paths[live].max(1) + scores[place, live]
+        labels = np.zeros((longest, rows), np.int8)
+        labels[-1] = best.argmax(1)
         for place in range(longest - 1, 0, -1):
-            labels[:, place - 1] = back[place, np.arange(rows), labels[:, place]]
-        return [labels[row, :length] for row, length in enumerate(lengths)]
+            labels[place - 1] = back[place, np.arange(rows), labels[place]]
+        return (labels[:length, row] for row, length in enumerate(lengths))
 
 
 def labelled_examples(lines: Iterable[str] = EXAMPLES, copies: int = 6) -> list[tuple[str, list[tuple[int, int, int]]]]:
@@ -255,13 +271,37 @@ def fit_field(rows: Iterable[tuple[str, list[tuple[int, int, int]]]]) -> RandomF
     return RandomField(sequences)
 
 
+def labelled_runs(texts: list[str], field: RandomField) -> Iterator[tuple[int, list[tuple[int, int, str]], np.ndarray]]:
+    """The runs of marked words of all texts, with the text's number and the field's labels, some words at a time."""
+    runs, scores, words = [], [], 0
+    for row, text in enumerate(texts):
+        for run in marked_runs(text):
+            runs.append((row, run))
+            scores.append(field.scores((shape_features(text[a:b], before) for a, b, before in run), len(run)))
+            words += len(run)
+            if words >= WORDS_AT_ONCE:
+                yield from ((*one, labels) for one, labels in zip(runs, field.decode(scores), strict=True))
+                runs, scores, words = [], [], 0
+    yield from ((*one, labels) for one, labels in zip(runs, field.decode(scores), strict=True))
+
+
+def field_from_table(examples: DataFrame, limit: int = MAX_EXAMPLES) -> RandomField:
+    """Fit a field to a small labelled table: text, and spans written as kind:start:end, joined by commas.
+
+    Of a larger table the `limit` rows with the smallest texts in order are taken.
+    """
+    rows = []
+    for text, spans in examples.select("text", "spans").where("text is not null").orderBy("text", "spans").limit(limit).collect():
+        parts = [span.split(":") for span in (spans or "").split(",") if span]
+        rows.append((text, [(KINDS.index(kind), int(start), int(end)) for kind, start, end in parts]))
+    return fit_field(rows)
+
+
 def field_spans(texts: list[str], field: RandomField) -> list[list[tuple[int, int, int]]]:
     """What the field finds in each text; a find must have as many digits as its kind allows."""
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    runs = [(row, run) for row, text in enumerate(texts) for run in marked_runs(text)]
-    features = [[shape_features(texts[row][a:b], before) for a, b, before in run] for row, run in runs]
     checks: tuple[Callable[[str], bool], ...] = (lambda text: next(find_emails(text), None) is not None, is_ip_text, is_card, is_phone)
-    for (row, run), labels in zip(runs, field.decode(features), strict=True):
+    for row, run, labels in labelled_runs(texts, field):
         spans: list[list[int]] = []
         for (start, end, _), label in zip(run, labels, strict=True):
             name = LABELS[label]
@@ -312,16 +352,16 @@ SPANS_SCHEMA = (
 )
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, field: RandomField | None = None) -> DataFrame:
     """Where each document holds personal data.
 
     Counts and `base_spans` are of the plain patterns; `spans` adds what the
     random field finds beside them. A null text counts as empty and, like any
     text without personal data, has empty spans. Rows come back as often as
-    they went in.
+    they went in. Memory grows with the longest run of words with digits, by
+    some 300 bytes a word. `field` is one fitted to examples of your own.
     """
-
-    field = trained_field()
+    field = field or trained_field()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -353,9 +393,9 @@ def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join(parts) + text[end:]
 
 
-def redact_personal_data(documents: DataFrame) -> DataFrame:
+def redact_personal_data(documents: DataFrame, field: RandomField | None = None) -> DataFrame:
     """The same documents with personal data replaced by its kind; all other columns and null texts stay."""
-    field, column = trained_field(), documents.columns.index("text")
+    field, column = field or trained_field(), documents.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

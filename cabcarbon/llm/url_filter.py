@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.components import connected_components
+from cabcarbon.llm.storage import MAX_BROADCAST_ROWS, stored
 
 #: Query parameters that say where a visitor came from, not which page is meant.
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
 
-CANONICAL_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+CANONICAL_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*(?:\"[^\">]*\bcanonical\b|'[^'>]*\bcanonical\b|canonical\b)[^>]*>"
 REFRESH_TAG = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 HREF = r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_URL = r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)"
@@ -66,23 +67,14 @@ def target_of(link: Column, host: Column, path: Column) -> Column:
     return target.otherwise(F.concat(F.lit("http://"), host, F.lit("/"), F.array_join(steps, "/"), rest))
 
 
-def address_edges(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses of the same page, as hashes: columns a and b.
-
-    An address belongs with its plain form, and that with the plain forms of
-    the addresses that the page's canonical link and refresh tag name.
-    """
+def linked_addresses(pages: DataFrame) -> DataFrame:
+    """The whole addresses that the pages' canonical links and refresh tags name: columns url and link."""
     tags = ((CANONICAL_TAG, HREF), (REFRESH_TAG, REFRESH_URL))
     links = [F.regexp_extract(F.regexp_extract("html", tag, 0), target, 1) for tag, target in tags]
-    pages = pages.where(F.instr("url", "://") > 0).select("url", F.array(*links).alias("links"))
-    plain = pages.select("url", "links", F.xxhash64(plain_address(F.col("url"))).alias("b"))
-    own = plain.select(F.xxhash64("url").alias("a"), "b")
-    link = F.col("link")
-    linked = plain.select("b", "url", F.explode("links").alias("link")).where("link != ''")
-    linked = linked.select("b", "url", F.replace(link, F.lit("&amp;"), F.lit("&")).alias("link"))
+    linked = pages.where(F.instr("url", "://") > 0).select("url", F.explode(F.array(*links)).alias("link")).where("link != ''")
+    link = F.replace(F.col("link"), F.lit("&amp;"), F.lit("&"))
     target = target_of(link, host_of(F.col("url")), path_of(F.col("url")))
-    linked = linked.select("b", target.alias("link")).where("link is not null")
-    return own.unionAll(linked.select(F.col("b").alias("a"), F.xxhash64(plain_address(link)).alias("b")))
+    return linked.select("url", target.alias("link")).where("link is not null")
 
 
 def longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -95,6 +87,8 @@ def longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.size(labels))
     ends = F.transform(places, lambda place: F.array_join(F.slice(labels, place, F.size(labels)), "."))
     wanted = addresses.select("key", "path", F.explode(F.array_distinct(ends)).alias("rule_host"))
+    # A short list of rules travels to the addresses; a long one is joined by host.
+    rules = F.broadcast(rules) if rules.count() <= MAX_BROADCAST_ROWS else rules.hint("merge")
     fitting = wanted.join(rules, "rule_host").where(F.col("path").startswith(F.col("rule_path")))
     rule = F.concat("rule_host", "rule_path")
     best = F.max(F.struct(F.length(rule).alias("length"), (F.col("verdict") == "allow").alias("allow"), rule.alias("rule"), "verdict"))
@@ -106,16 +100,24 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     `pages` has page_id, url and html; `rules` has rule_host, rule_path and
     verdict. The longest rule that fits an address decides on it. An address
-    without a rule is blocked if another address of the same page is, unless
-    one of them is allowed by a rule; without any rule it is allowed. A null
+    without a rule is blocked if another address of the same page is, also one
+    that no page has, unless one of them is allowed by a rule; without any rule it is allowed. A null
     address, or one without ://, has an empty host and path, belongs to no
     other and is allowed. Rows come back as often as they went in.
     """
     url = F.col("url")
     judged = pages.select("page_id", F.xxhash64("url").alias("key"), host_of(url).alias("host"), path_of(url).alias("path"))
-    ruled = longest_rule(judged.select("key", "host", "path").distinct(), rules)
-
-    groups = connected_components(address_edges(pages)).withColumnRenamed("node", "key")
+    linked = stored(linked_addresses(pages))
+    named = linked.select(F.col("link").alias("url"))
+    # Rules decide on linked addresses, too, whether or not they are pages here.
+    others = named.select(F.xxhash64("url").alias("key"), host_of(url).alias("host"), path_of(url).alias("path"))
+    ruled = stored(longest_rule(judged.select("key", "host", "path").unionAll(others).distinct(), rules))
+
+    # Every address belongs with its plain form, and that with the plain forms of those that the page names.
+    plain = F.xxhash64(plain_address(url))
+    own = pages.select("url").unionAll(named).where(F.instr("url", "://") > 0).select(F.xxhash64("url").alias("a"), plain.alias("b"))
+    edges = own.unionAll(linked.select(plain.alias("a"), F.xxhash64(plain_address(F.col("link"))).alias("b")))
+    groups = stored(connected_components(edges)).withColumnRenamed("node", "key")
 
     found = groups.join(ruled, "key").groupBy("component")
     shared = found.agg(F.max(F.col("verdict") == "allow").alias("allowed"))
