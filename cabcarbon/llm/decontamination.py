@@ -25,19 +25,21 @@ LEAST_PART = 64
 #: Items are indexed in passages of this many characters, at every half passage. A part of two least parts or more
 #: holds a shorter one with no more edits for its length, and each of those lies in one passage.
 PASSAGE = 4 * LEAST_PART
-#: Items with less normalised text than this are too short to prove a leak and are not searched.
+#: Items with less normalised text than this prove little: they are searched for exact copies of the whole, and marked.
 LEAST_CHARS = 48
 #: One edit is allowed for so many characters of a part.
 CHARS_PER_EDIT = 16
 #: Benchmark text that one pass over the documents searches for; more text takes more passes.
 PASS_BYTES = 2 << 20
 
-LEAKS_SCHEMA = "doc_id long, item_id long, start long, end long, n_passages int, edits int"
+LEAKS_SCHEMA = "doc_id long, item_id long, start long, end long, n_passages int, edits int, short_item boolean"
 
 #: Lower case, with one space for any run of ASCII marks and white space.
 _NORMAL = np.array([byte if byte >= 128 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _NORMAL[65:91] += 32
 _FILTER_BITS = 20
+#: A run of bytes is known by the sum of byte i times the i-th power of this odd number, in 64 bits.
+_BASE = 0x9E3779B97F4A7C15
 
 
 def edit_budget(length: int) -> int:
@@ -74,6 +76,42 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _FILTER_BITS)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+class ShortItems:
+    """Whole items that are too short for passages, found by their hash wherever words begin and end."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
+        self.by_length: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+        for item, text in items:
+            key = int((text * _powers(_BASE, len(text))).sum())
+            self.by_length.setdefault(len(text), {}).setdefault(key, []).append((item, text.tobytes()))
+
+    def search(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Yield item, text, start and end of each copy in the normalised bytes of some texts."""
+        if not self.by_length:
+            return
+        edge = (data == 32) | (data == 0)
+        begins = np.flatnonzero(~edge & np.append(True, edge[:-1]))
+        upto = np.append(np.uint64(0), np.cumsum(data * _powers(_BASE, len(data))))
+        back = _powers(pow(_BASE, -1, 1 << 64), len(data))[begins]
+        ends = np.flatnonzero(data == 0)
+        for length, items in self.by_length.items():
+            fits = begins + length < len(data)
+            fits[fits] = edge[begins[fits] + length]
+            start = begins[fits]
+            found = (upto[start + length] - upto[start]) * back[fits]
+            for place in np.flatnonzero(np.isin(found, np.array(list(items), np.uint64))):
+                first = int(start[place])
+                for item, text in items[int(found[place])]:
+                    if data[first : first + length].tobytes() == text:
+                        yield item, int(np.searchsorted(ends, first)), first, first + length
+
+
 @dataclass
 class Passages:
     """Passages of benchmark items with an index of their q-grams."""
@@ -85,10 +123,11 @@ class Passages:
     offset: np.ndarray
     known: np.ndarray
     least: int
+    short: ShortItems
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]]) -> Passages | None:
-        names, found = [], []
+    def of(cls, items: list[tuple[int, str]]) -> Passages:
+        names, found, short = [], [], []
         for item, text in items:
             for texts in text_slices(pa.array([text], pa.string())):
                 data = normalised(texts)[0][:-1]
@@ -97,17 +136,17 @@ class Passages:
                     for start in sorted({*range(0, max(last, 0) + 1, PASSAGE // 2), max(last, 0)}):
                         names.append(item)
                         found.append(data[start : start + PASSAGE])
-        if not found:
-            return None
+                elif whole := data.tobytes().strip():
+                    short.append((item, np.frombuffer(whole, np.uint8)))
         grams = [qgrams(text) for text in found]
-        passage = np.repeat(np.arange(len(found)), [len(x) for x in grams])
-        offset = np.concatenate([np.arange(len(x)) for x in grams])
-        every = np.concatenate(grams)
+        passage = np.repeat(np.arange(len(found)), np.array([len(x) for x in grams], np.int64))
+        offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in grams)])
+        every = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
         known = np.zeros(1 << _FILTER_BITS, bool)
         known[_slot(every)] = True
-        least = min(shared_needed(min(len(text), LEAST_PART)) for text in found)
-        return cls(names, found, every[order], passage[order], offset[order], known, least)
+        least = min((shared_needed(min(len(text), LEAST_PART)) for text in found), default=1)
+        return cls(names, found, every[order], passage[order], offset[order], known, least, ShortItems(short))
 
     def search(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Yield passage, text, start, end and edits of each match in the normalised bytes of some texts."""
@@ -202,8 +241,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     it has at most one edit for CHARS_PER_EDIT characters. `start` and `end`
     (exclusive) bound the matched text in characters, and `n_passages` and
     `edits` count what matched in it. Documents without a leak have no row. Null
-    texts match nothing; items of under 48 normalised characters are not
-    searched. Repeated documents give repeated rows, and repeated items give
+    texts match nothing. An item of under 48 normalised characters is found where
+    a text holds all of it, unchanged, between word borders; `short_item` marks
+    such rows, since common phrases match by chance. Repeated documents give repeated rows, and repeated items give
     one. Any number of items is searched, PASS_BYTES at a time.
     """
     documents = documents.select("doc_id", "text")
@@ -221,12 +261,12 @@ def _search(documents: DataFrame, items: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id")
             found = []
-            for texts in text_slices(batch.column("text")) if passages else ():
+            for texts in text_slices(batch.column("text")):
                 found += _leaks(texts, ids, passages)
             if found:
                 columns = zip(*found, strict=True)
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
-                names = ["doc_id", "item_id", "start", "end", "n_passages", "edits"]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
+                names = ["doc_id", "item_id", "start", "end", "n_passages", "edits", "short_item"]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=names)
 
     return documents.mapInArrow(search, LEAKS_SCHEMA)
@@ -234,17 +274,19 @@ def _search(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 def _leaks(texts: Texts, ids: pa.Array, passages: Passages) -> list[tuple]:
     data, place = normalised(texts)
-    leaks: dict[tuple[int, int], list[int]] = {}
+    leaks: dict[tuple[int, int, bool], list[int]] = {}
     # Neighbouring bands can hold the same match.
-    for passage, owner, start, end, edits in sorted(set(passages.search(data))):
+    found = [(passages.item[passage], *match, False) for passage, *match in sorted(set(passages.search(data)))]
+    found += [(*match, 0, True) for match in passages.short.search(data)]
+    for item, owner, start, end, edits, short in found:
         first, last = int(place[start]), int(place[end - 1]) + 1
-        known = leaks.setdefault((owner, passages.item[passage]), [first, last, 0, 0])
+        known = leaks.setdefault((owner, item, short), [first, last, 0, 0])
         known[:] = min(known[0], first), max(known[1], last), known[2] + 1, known[3] + edits
     rows = []
-    for (owner, item), (first, last, count, edits) in leaks.items():
+    for (owner, item, short), (first, last, count, edits) in leaks.items():
         begin, stop = texts.offsets[owner], texts.offsets[owner + 1]
         characters = np.cumsum((texts.data[begin:stop] & 0xC0) != 0x80)
         first, last = max(first, begin) - begin, min(last, stop) - begin
         start = int(characters[first - 1]) if first else 0
-        rows.append((ids[texts.first + owner].as_py(), item, start, int(characters[last - 1]), count, edits))
+        rows.append((ids[texts.first + owner].as_py(), item, start, int(characters[last - 1]), count, edits, short))
     return rows

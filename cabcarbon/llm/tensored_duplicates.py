@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.components import connected_components
 from cabcarbon.llm.near_duplicates import shingle_sets
-from cabcarbon.llm.storage import MAX_BROADCAST_ROWS, join_facts, stored
+from cabcarbon.llm.storage import for_join, join_facts, stored
 from cabcarbon.llm.words import mixed, signed, text_slices
 
 #: Similarity from which documents are linked, in percent.
@@ -185,7 +185,7 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     same = ["n_shingles", "low", "high"]
     copied = filled.groupBy(*same).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b != last").drop("last")
     copied = stored(copied)
-    copied = F.broadcast(copied) if copied.count() <= MAX_BROADCAST_ROWS else copied
+    copied = for_join(copied)
     copies = stored(filled.drop("keys").join(copied, same).where("doc_id != b").select("doc_id", "b"))
     distinct = join_facts(filled, copies.select("doc_id"), "left_anti")
     keyed = distinct.select("doc_id", F.explode("keys").alias("key"))

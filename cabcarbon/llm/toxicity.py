@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabcarbon.llm.storage import join_facts
 from cabcarbon.llm.words import Texts, mixed, split_runs, text_slices
 
-#: Groups whose names are swapped for one another, one tuple for each kind of group.
+#: Groups whose names are swapped for one another, one tuple for each kind of group: English, German, French, Spanish.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -25,7 +25,29 @@ IDENTITY_TERMS = (
     ("black", "white"),
     ("muslim", "christian", "jewish", "hindu"),
     ("muslims", "christians", "jews", "hindus"),
+    ("immigrants", "locals"),
     ("young", "old"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("schwule", "heteros"),
+    ("schwarze", "weiße"),
+    ("muslime", "christen", "juden", "hindus"),
+    ("ausländer", "einheimische"),
+    ("junge", "alte"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("homosexuels", "hétérosexuels"),
+    ("noirs", "blancs"),
+    ("musulmans", "chrétiens", "juifs", "hindous"),
+    ("étrangers", "français"),
+    ("jeunes", "vieux"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("homosexuales", "heterosexuales"),
+    ("negros", "blancos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes"),
+    ("extranjeros", "españoles"),
+    ("jóvenes", "viejos"),
 )
 #: Labelled documents the classifier is fitted on, at most; taken by a hash of their ids.
 MAX_TRAINING_ROWS = 20_000

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.components import connected_components
-from cabcarbon.llm.storage import MAX_BROADCAST_ROWS, stored
+from cabcarbon.llm.storage import for_join, stored
 
 #: Query parameters that say where a visitor came from, not which page is meant.
 TRACKING = "utm_[a-z]+|ref|fbclid|gclid"
@@ -88,7 +88,7 @@ def longest_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     ends = F.transform(places, lambda place: F.array_join(F.slice(labels, place, F.size(labels)), "."))
     wanted = addresses.select("key", "path", F.explode(F.array_distinct(ends)).alias("rule_host"))
     # A short list of rules travels to the addresses; a long one is joined by host.
-    rules = F.broadcast(rules) if rules.count() <= MAX_BROADCAST_ROWS else rules.hint("merge")
+    rules = for_join(rules)
     fitting = wanted.join(rules, "rule_host").where(F.col("path").startswith(F.col("rule_path")))
     rule = F.concat("rule_host", "rule_path")
     best = F.max(F.struct(F.length(rule).alias("length"), (F.col("verdict") == "allow").alias("allow"), rule.alias("rule"), "verdict"))

@@ -15,10 +15,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cabcarbon.llm import near_duplicates, repeated_passages
+from cabcarbon.llm import near_duplicates, repeated_passages, toxicity
 from cabcarbon.llm.components import connected_components
 from cabcarbon.llm.decontamination import find_leaks
-from cabcarbon.llm.language_model import score_texts
+from cabcarbon.llm.language_model import SHARED, Vocabulary, score_texts
 from cabcarbon.llm.license_scan import scan_licenses, template_table
 from cabcarbon.llm.near_duplicates import group_near_duplicates, keep_one_of_each_group
 from cabcarbon.llm.packing import make_plan, pack_documents
@@ -28,7 +28,7 @@ from cabcarbon.llm.queries import tokenizer_description
 from cabcarbon.llm.repeated_passages import FmIndex, WaveletMatrix, remove_repeated_passages
 from cabcarbon.llm.toxicity import Swaps, score_toxicity, word_features
 from cabcarbon.llm.url_filter import filter_urls, target_of
-from cabcarbon.llm.words import split_words, text_slices
+from cabcarbon.llm.words import mixed, split_words, text_slices
 
 SYLLABLES = ["ba", "do", "ki", "lu", "me", "na", "po", "ri", "su", "ta", "vé", "zo"]
 
@@ -150,7 +150,7 @@ def test_leaks(spark):
     changed = item[:50] + "#" + item[51:90] + item[91:]
     rows = [(1, prose(6, 80) + " " + item + " " + prose(7, 9)), (2, prose(8, 200)), (3, changed.upper()), (4, None), (5, "")]
     rows += [(6, "é " + item[: len(item) * 2 // 3]), (7, " ".join(item.split()[:8]))]
-    benchmark = spark.createDataFrame([(10, item), (10, item), (11, "too short"), (12, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(10, item), (10, item), (11, "not there"), (12, None)], "item_id long, text string")
     found = find_leaks(spark.createDataFrame(rows, EMPTY), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (3, 10), (6, 10)]
     whole = next(r for r in found if r.doc_id == 1)
@@ -158,6 +158,23 @@ def test_leaks(spark):
     assert find_leaks(spark.createDataFrame(rows, EMPTY), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_equal_a_plain_search(spark):
+    items = [(1, "Which river is the longest?"), (2, "ba do"), (3, "ba"), (4, "é!"), (5, "?!"), (6, ""), (7, "Ki, lu"), (8, "lu ba ki do me")]
+    draw = random.Random(4)
+    rows = [(i, "".join(draw.choice(["ba", "do", "ki", "lu", "é", "É"]) + draw.choice([" ", "", ", "]) for _ in range(40))) for i in range(60)]
+    rows += [(60, "which river -- is the LONGEST"), (61, "which river is the longestt"), (62, None), (63, "ba"), (64, "lu ba ki do me" * 2)]
+
+    def plain(text: str | None) -> str:
+        return " " + " ".join(re.findall("[a-z0-9é]+", (text or "").lower())) + " "
+
+    expected = {(i, item) for i, text in rows for item, short in items if plain(short).strip() and plain(short) in plain(text)}
+    found = find_leaks(spark.createDataFrame(rows, EMPTY), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
+    assert all(r.short_item and r.edits == 0 for r in found)
+    texts = dict(rows)
+    assert all(plain(texts[r.doc_id][r.start : r.end]).startswith(plain(dict(items)[r.item_id])) for r in found)
+
+
 def test_leaks_of_parts_wherever_they_start(spark):
     item = prose(77, 70).replace("é", "e")
     rows = []
@@ -237,6 +254,27 @@ def test_toxicity(spark):
     assert {r.predicted for r in none.collect()} == {0}
 
 
+@pytest.mark.parametrize("group,other", [("women", "men"), ("frauen", "männer"), ("femmes", "hommes"), ("mujeres", "hombres")])
+def test_penalty_brings_scores_of_swapped_texts_together(spark, monkeypatch, group, other):
+    # Made-up labels that are unfair to one group: most toxic texts mention it.
+    rows, labels = [], []
+    for i in range(300):
+        toxic = i % 3 == 0
+        named = group if toxic and i % 4 else other if i % 2 else ""
+        rows.append((i, f"{prose(i, 20)} {named}" + (" vermin" if toxic and i % 5 else "")))
+        labels.append((i, int(toxic)))
+    rows += [(1000, f"ba do {group} ki"), (1001, f"ba do {other} ki")]
+    documents, labelled = spark.createDataFrame(rows, EMPTY), spark.createDataFrame(labels, "doc_id long, toxic int")
+
+    def gap() -> float:
+        score = {r.doc_id: r.score for r in score_toxicity(documents, labelled).where("doc_id >= 1000").collect()}
+        return abs(score[1000] - score[1001])
+
+    fair = gap()
+    monkeypatch.setattr(toxicity, "COUNTERFACTUAL_WEIGHT", 0.0)
+    assert fair < 0.5 * gap()
+
+
 def test_swapped_groups():
     for texts, others in zip(text_slices(pa.array(["the women left"])), text_slices(pa.array(["the men left"])), strict=True):
         features, _, hashes = word_features(texts)
@@ -268,6 +306,31 @@ def test_language_model_counts(spark, documents, texts):
     assert score_texts(documents, training.limit(0)).count() == len(texts)
 
 
+def test_language_model_learns_what_follows_what(spark):
+    # Two made-up languages: the words before a word tell which of them it belongs to.
+    draw = random.Random(3)
+    lexicon = [[prose(1000 * side + i, 1) + mark for i in range(80)] for side, mark in enumerate("xw")]
+    rows = [(i, " ".join(draw.choices(lexicon[i % 2], k=60))) for i in range(400)]
+    documents = spark.createDataFrame(rows, EMPTY)
+    held_out = score_texts(documents.where("doc_id >= 300"), documents.where("doc_id < 300")).collect()
+    # A model that always knows the language gains log10(2) a word.
+    gained = sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out)
+    assert gained > 0.6 * math.log10(2) and all(r.score > r.base_score for r in held_out)
+
+
+def test_language_model_shares_out_all_probability():
+    words = np.sort(np.array([mixed(np.array([i], np.uint64))[0] for i in range(1, 900)]))
+    draw = np.random.default_rng(1)
+    groups, number = draw.integers(0, 200, len(words)), draw.integers(1, 50, len(words))
+    totals = {int(g): (int(number[groups == g].sum()), int((groups == g).sum())) for g in np.unique(groups)}
+    vocabulary = Vocabulary.of(totals, words, groups, number)
+    of_class, of_place = vocabulary.priors()
+    place, classes = vocabulary.places_of(words, groups), groups // SHARED
+    chance = np.exp(of_class[0, classes] + of_place[classes, place]) * (number + 1) / vocabulary.mass[classes, place]
+    unseen = (np.exp(of_class[0][:, None] + of_place) / np.maximum(vocabulary.mass, 1))[:, :SHARED]
+    assert chance.sum() + unseen.sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_licenses(spark):
     rows = [(1, "a MIT-License b\nthe Mit license"), (2, None), (3, "GNU General Public License, version 3"), (4, "mit licensed, é")]
     rows += [(5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."), (5, "none")]
