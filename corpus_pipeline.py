@@ -30,8 +30,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = stored(find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct())
+    """Drop documents that hold a passage of a benchmark item; short phrases that are items by chance do not count."""
+    found = find_leaks(docs, read_table(spark, data_dir, "benchmark")).where("not short_item")
+    leaks = stored(found.select("doc_id").distinct())
     return join_facts(docs, leaks, "left_anti").select(docs.columns)
 
 
