@@ -142,7 +142,8 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     Spark writes a folder of part files; the report is staged in a folder of
     its own, its one part file is copied over the final name (replacing an
     older file whole) and the staging folder this call made is removed.  Reports are small
-    aggregates, so one task writes each.  The rows are counted while they are
+    aggregates, so one task writes each; a shuffle before it leaves the work of
+    making the rows to as many tasks as it had.  The rows are counted while they are
     written; a report without rows gets no file, and one of an earlier run is
     replaced by its header alone.  Returns the data rows.
     """
@@ -151,7 +152,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order: Sequence
     out = [_ntz_text(F.col(c)).alias(c) if types[c] == "timestamp_ntz" else F.col(c) for c in columns]
     staging = f"{folder}/_staging-{uuid.uuid4().hex[:12]}"
     seen = Observation()
-    counted = df.coalesce(1).sortWithinPartitions(*order).select(*out).observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted = df.repartition(1).sortWithinPartitions(*order).select(*out).observe(seen, F.count(F.lit(1)).alias("rows"))
     counted.write.option("header", True).csv(staging)
     rows = int(seen.get["rows"])
     fs, staged = _hadoop_fs(spark, staging)

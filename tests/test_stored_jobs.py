@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cabcarbon.config import Period, YELLOW
@@ -11,7 +12,7 @@ from cabcarbon.operators.cleaning import clean_trips
 from cabcarbon.operators.enrichment import enrich_trips
 from cabcarbon.plans import maintenance, stages
 from cabcarbon.sources.factors import load_emission_factors
-from cabcarbon.sources.writers import read_enriched, write_enriched
+from cabcarbon.sources.writers import read_enriched, write_enriched, write_single_csv
 from tests.trips import EDGE_TRIPS, factor_frame, raw_frame
 
 
@@ -75,6 +76,16 @@ def test_report_files(spark, scratch):
     assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == sorted(stages.REPORT_FILES)
 
 
+def test_report_rows_are_made_by_many_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    rows = spark.range(0, 80, numPartitions=8).select("id", task("id").alias("task"))
+    assert write_single_csv(rows, scratch, "rows.csv", [F.col("id")], ["id", "task"]) == 80
+    with open(os.path.join(scratch, "rows.csv")) as f:
+        written = list(csv.reader(f))[1:]
+    assert [int(r[0]) for r in written] == list(range(80))
+    assert len({r[1] for r in written}) == 8
+
+
 def test_month_filter_prunes_partitions(spark, scratch):
     clean, lookup = _inputs(spark)
     path = os.path.join(scratch, "enriched")
