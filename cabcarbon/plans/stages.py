@@ -93,7 +93,8 @@ def _fleet_counts(spark: SparkSession, table: DataFrame, fleets: Sequence[FleetS
 
 def _kept(findings: DataFrame, path: str) -> DataFrame:
     """Run a profile or check now, and store its few rows beside the table it is about."""
-    write_table(findings.coalesce(1), path)
+    # A shuffle to one file, since merging partitions would run the whole last step in one task.
+    write_table(findings.repartition(1), path)
     return findings.sparkSession.read.schema(findings.schema).parquet(path)
 
 

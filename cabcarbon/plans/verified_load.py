@@ -68,7 +68,7 @@ def verified_load(
     log = _measures(load, "load", fleets)
     for part in (_measures(_count_rows(cleaned.clean), "clean", fleets), checks, _measures(months, "enrich", fleets), nulls):
         log = log.unionByName(part)
-    write_table(log.coalesce(1), warehouse.findings("run_log"))
+    write_table(log.repartition(1), warehouse.findings("run_log"))
     log = spark.read.schema(log.schema).parquet(warehouse.findings("run_log"))
     # Five checks and two columns per fleet at most.
     for row in checks.unionByName(nulls).where("value > 0").collect():
