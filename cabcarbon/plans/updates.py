@@ -130,7 +130,7 @@ def apply_trip_file(
         _empty_months(spark, warehouse.clean, CLEAN_SCHEMA, changes)
     write_table(delivered, f"{warehouse.raw}/{name}")
     stored = warehouse.read_clean(spark).drop("month_start")
-    write_table(quality.trip_checks(stored, fleets, rules).coalesce(1), warehouse.findings("trip_checks"))
+    write_table(quality.trip_checks(stored, fleets, rules).repartition(1), warehouse.findings("trip_checks"))
     stages.report(spark, warehouse.enriched_table(spark), warehouse.reports, fleets, period)
     # Every clean trip has as many enriched rows as its fleet has matching factors.
     copies = {r["cab_color"]: r["factor_rows"] for r in profile.lookup_multiplicity(lookup, fleets).collect()}
