@@ -1,10 +1,10 @@
 """The streaming jobs run over a data folder until every file present is processed.
 
-Each job streams the folder's trip layouts (one file source per layout,
-``maxFilesPerTrigger`` 1 so files arrive one micro-batch at a time), keeps its
-checkpoint and output in a new run folder under the session's shared
-checkpoint folder, runs with an ``availableNow`` trigger, and returns the
-stored result once the stream is drained.  A long-running stream built from
+Each job streams the folder's trip layouts (one file source per layout, whose
+files arrive in micro-batches of up to ``BATCH_BYTES``), keeps its checkpoint
+and output in a new run folder under the session's shared checkpoint folder,
+runs with an ``availableNow`` trigger, and returns the stored result once the
+stream is drained.  A long-running stream built from
 :mod:`cabcarbon.streaming.trips` (as ``python -m cabcarbon stream`` does)
 keeps one checkpoint and resumes from it: files already processed are not
 read again.
@@ -25,6 +25,10 @@ from cabcarbon.sources.writers import is_folder, path_exists, read_enriched
 from cabcarbon.streaming import trips as st
 
 
+#: Trip files of one layout that a micro-batch takes, in bytes: enough for all tasks, and a bound on what they hold.
+BATCH_BYTES = 256 << 20
+
+
 def folder_sources(spark: SparkSession, data_dir: str) -> list[st.TripFileSource]:
     """One stream source per trip layout of a data folder, stored as one file or as a folder of part files."""
     sources = []
@@ -39,7 +43,7 @@ def folder_sources(spark: SparkSession, data_dir: str) -> list[st.TripFileSource
 
 
 def _raw(spark: SparkSession, data_dir: str, fleets: Sequence[FleetSpec] = DEFAULT_FLEETS) -> DataFrame:
-    return st.trip_stream(spark, folder_sources(spark, data_dir), fleets, max_files_per_trigger=1)
+    return st.trip_stream(spark, folder_sources(spark, data_dir), fleets, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _factors(spark: SparkSession, data_dir: str) -> DataFrame:

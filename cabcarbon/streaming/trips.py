@@ -64,8 +64,14 @@ def trip_stream(
     fleets: Sequence[FleetSpec] = DEFAULT_FLEETS,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """One streaming DataFrame of raw trips from every source, conformed like a batch load."""
+    """One streaming DataFrame of raw trips from every source, conformed like a batch load.
+
+    A micro-batch takes files of each source up to one of the two limits, and
+    at least one file.  A limit in bytes suits files of any size: many small
+    ones share a micro-batch, and its tasks.
+    """
     streams: list[DataFrame] = []
     for fleet in fleets:
         mine = [s for s in sources if s.fleet.name == fleet.name]
@@ -76,6 +82,8 @@ def trip_stream(
             reader = spark.readStream.schema(source.schema).option("pathGlobFilter", source.glob)
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            if max_bytes_per_trigger:
+                reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
             streams.append(conform_layout(reader.parquet(source.folder), fleet))
     if not streams:
         raise ValueError("no trip file sources were given")

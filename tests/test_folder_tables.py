@@ -11,6 +11,7 @@ from cabcarbon.sources.factors import load_emission_factors
 from cabcarbon.sources.tables import TRIP_LAYOUTS, read_factor_table, read_layouts, table_path
 from cabcarbon.sources.writers import write_single_csv
 from cabcarbon.streaming import jobs
+from cabcarbon.streaming.trips import trip_stream, write_trip_table
 from tests.trips import factor_frame
 
 
@@ -35,6 +36,22 @@ def test_streams_read_every_part_file(spark, part_files, stream, batch):
     assert got.count() == expected.count()
 
 
+def test_small_files_share_a_micro_batch(spark, part_files, scratch):
+    sources = jobs.folder_sources(spark, part_files)
+    for limit, batches in ((jobs.BATCH_BYTES, 1), (1, 3)):
+        raw = trip_stream(spark, sources, max_bytes_per_trigger=limit)
+        checkpoint = os.path.join(scratch, f"checkpoint-{limit}")
+        write_trip_table(raw, os.path.join(scratch, f"trips-{limit}"), checkpoint).awaitTermination()
+        assert len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()]) == batches
+
+
+def test_streaming_jobs_limit_bytes_not_files(spark, part_files, monkeypatch):
+    taken = []
+    monkeypatch.setattr(jobs.st, "trip_stream", lambda *_, **limits: taken.append(limits) or trip_stream(*_, **limits))
+    jobs.stream_trip_ingest(spark, part_files)
+    assert taken == [{"max_bytes_per_trigger": jobs.BATCH_BYTES}]
+
+
 @pytest.mark.parametrize("text", ["380d", "0x1p3", "NaN", "3 80"])
 def test_other_text_than_numbers_fails(spark, text):
     with pytest.raises(PySparkException):
