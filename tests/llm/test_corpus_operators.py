@@ -396,3 +396,18 @@ def test_fewest_links_keep_groups_together():
     links = np.array([[5, 9], [9, 5], [7, 7], [9, 2], [3, 4], [4, 3], [5, 2]])
     assert sorted(map(tuple, near_duplicates.fewest_links(links).tolist())) == [(2, 5), (2, 9), (3, 4)]
     assert near_duplicates.fewest_links(np.zeros((0, 2), np.int64)).shape == (0, 2)
+
+
+def test_similar_sets_share_one_of_few_keys():
+    draw = np.random.default_rng(1)
+    for size in (1, 4, 5, 30, 99, 400):
+        for larger in range(size, size * 5 // 4 + 1, max(size // 20, 1)):
+            common = -(-80 * (size + larger) // 180)
+            if common > size:
+                continue
+            shingles = draw.integers(0, 2**63, size + larger - common, dtype=np.uint64)
+            sets = shingles[:size], np.concatenate([shingles[:common], shingles[size:]])
+            owner, counts = np.repeat([0, 1], [size, larger]), np.array([size, larger])
+            text, keys = near_duplicates.equal_parts(owner, np.concatenate(sets), counts)
+            assert len(np.intersect1d(keys[text == 0], keys[text == 1]))
+            assert (np.bincount(text) <= counts / 2 + 2).all()
