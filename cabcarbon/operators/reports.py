@@ -159,10 +159,12 @@ def carbon_heavy_hours(enriched: DataFrame, period: Period = DEFAULT_PERIOD) ->
 def largest_co2_trip(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each fleet's highest-CO2 trip; ties go to the first trip by its key columns, NULLs last.
 
-    Written as a top-1 per fleet window, which Spark runs as a partial group
-    limit before the shuffle: each task sends at most one row per fleet.
+    The highest CO2 per fleet comes first, so that only the trips that reach it
+    are ordered: a window over all trips would sort each task's whole input.
     """
     trips = report_trips(enriched, period)
+    highest = trips.groupBy("taxi_type").agg(F.max("trip_co2_kgs").alias("trip_co2_kgs"))
+    trips = trips.join(F.broadcast(highest), ["taxi_type", "trip_co2_kgs"], "left_semi")
     keys = [
         "pickup_datetime",
         "dropoff_datetime",

@@ -114,6 +114,20 @@ def test_largest_trip_is_top_per_fleet(spark, data_dir):
         assert row["trip_co2_kgs"] == best[fleet]["m"]
 
 
+def test_only_trips_of_highest_co2_are_ordered(spark):
+    # Made-up trips: two of green share the highest CO2, and one has none.
+    rows = [("green", 3, 2.0), ("green", 2, 2.0), ("green", 1, 1.0), ("green", 4, None), ("yellow", 5, 0.5)]
+    nulls = [f"cast(null as int) {c}" for c in ("pu_location_id", "do_location_id", "total_amount")]
+    pickup = "make_timestamp_ntz(2019, 3, day, 8, 0, 0)"
+    enriched = spark.createDataFrame(rows, "cab_color string, day int, trip_co2_kgs double").selectExpr(
+        "cab_color", "trip_co2_kgs", f"{pickup} pickup_datetime", f"{pickup} dropoff_datetime", "1 passenger_count", "1D trip_distance", *nulls
+    )
+    top = reports.largest_co2_trip(enriched)
+    assert {r.taxi_type: r.pickup_ts.day for r in top.collect()} == {"GREEN": 2, "YELLOW": 5}
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("WindowGroupLimit") :]
+
+
 @pytest.mark.parametrize("values", [[5.0], [1.0, 2.0], [3.0, 1.0, 2.0, 2.0], [7.0] * 9 + [1.0], list(map(float, range(1001)))])
 def test_exact_median_matches_sorting(spark, values):
     rows = [("a", v) for v in values] + [("b", v * 2) for v in values[::2]]
