@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon.config import DEFAULT_FLEETS, FleetSpec
+from cabcarbon.operators.cleaning import valid_trip
+from cabcarbon.operators.enrichment import enrich_trips
 from cabcarbon.plans.workspace import run_dir
 from cabcarbon.schema import CLEAN_SCHEMA
 from cabcarbon.sources.factors import load_emission_factors
@@ -50,17 +52,29 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_emission_factors(read_factor_table(spark, data_dir))
 
 
+def _clean_trips(spark: SparkSession, data_dir: str, root: str) -> str:
+    """Stream the folder's distinct valid trips into a table under ``root``; the table's path once drained."""
+    valid = _raw(spark, data_dir).where(valid_trip())
+    st.write_distinct_trips(st.canonical_trips(valid), f"{root}/clean", f"{root}/_cp_clean").awaitTermination()
+    return f"{root}/clean"
+
+
+def _enriched(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The enriched clean trips as a stream that follows the clean trip table."""
+    clean = spark.readStream.schema(CLEAN_SCHEMA).parquet(_clean_trips(spark, data_dir, root))
+    return enrich_trips(clean, _factors(spark, data_dir))
+
+
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trip files into the clean trip table; the stored table once drained."""
     root = run_dir(spark, "stream-ingest")
-    st.write_trip_table(st.clean_trip_stream(_raw(spark, data_dir)), f"{root}/clean", f"{root}/_checkpoint").awaitTermination()
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(_clean_trips(spark, data_dir, root))
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream distinct trips: each emitted once, whichever batch holds its first copy."""
     root = run_dir(spark, "stream-dedup")
-    st.write_trip_table(st.distinct_trip_stream(_raw(spark, data_dir)), f"{root}/distinct", f"{root}/_checkpoint").awaitTermination()
+    st.write_distinct_trips(st.canonical_trips(_raw(spark, data_dir)), f"{root}/distinct", f"{root}/_checkpoint").awaitTermination()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/distinct")
 
 

@@ -7,7 +7,9 @@ stays in the state store, because a copy may arrive at any time and must never
 be emitted twice.  State lives in the checkpoint, so a restarted query loses
 no row and counts none twice.  For large streams use a disk-backed state
 store (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB
-provider).
+provider).  :func:`write_distinct_trips` needs no such state: it compares each
+micro-batch with the table of trips that it has written, and other streams can
+follow that table.
 
 Reports need no watermark either: they aggregate by fleet and month or hour,
 a few hundred groups at most, and are rewritten whole on every micro-batch.
@@ -15,8 +17,8 @@ a few hundred groups at most, and are rewritten whole on every micro-batch.
 Streaming de-duplication has no map-side step: all copies of a trip in one
 micro-batch meet in one task.  Bounding the micro-batch (``maxFilesPerTrigger``
 or ``maxBytesPerTrigger``) bounds that task even when one trip holds a third
-of the rows.  The per-trip copy counts of the quality checks are a streaming
-aggregation and do combine copies on the map side.
+of the rows.  Trips that are compared with a stored table are aggregated, which
+does combine copies on the map side.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ from cabcarbon.operators.cleaning import boundaries, valid_trip
 from cabcarbon.operators.enrichment import enrich_trips
 from cabcarbon.operators.quality import CHECKS
 from cabcarbon.operators.fleets import per_fleet
-from cabcarbon.schema import CLEAN_COLUMNS, FLEET_TRIP_KEY
+from cabcarbon.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FLEET_TRIP_KEY
 from cabcarbon.sources.conform import conform_layout, require_timestamps
+from cabcarbon.sources.writers import path_exists
 
 
 # Tasks that write the trips of one fleet-month in a micro-batch.
@@ -135,6 +138,32 @@ def write_trip_table(stream: DataFrame, path: str, checkpoint: str, *, available
     return _start(stream.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint, available_now)
 
 
+def _copies_and_known(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each trip of a micro-batch once, with its ``copies`` there and whether it is ``known`` from the stored trips."""
+    rows = batch.select(*FLEET_TRIP_KEY, F.lit(False).alias("known"))
+    if stored is not None:
+        rows = rows.unionAll(stored.select(*FLEET_TRIP_KEY, F.lit(True).alias("known")))
+    trips = rows.groupBy(*FLEET_TRIP_KEY).agg(F.count_if(~F.col("known")).alias("copies"), F.bool_or("known").alias("known"))
+    return trips.where("copies > 0")
+
+
+def write_distinct_trips(trips: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Append each trip of a stream to a Parquet table once, whichever micro-batch holds its first copy.
+
+    ``trips`` has canonical trip columns, repeats included.  The table is the
+    memory of what has been seen: a batch that runs again adds only what a
+    stopped run left out.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = spark.read.schema(CLEAN_SCHEMA).parquet(path) if path_exists(spark, path) else None
+        new = _copies_and_known(batch, stored).where("not known").select(*CLEAN_COLUMNS)
+        new.write.mode("append").parquet(path)
+
+    return _start(trips.writeStream.foreachBatch(add), checkpoint, available_now)
+
+
 def write_enriched_table(
     stream: DataFrame, path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:

@@ -87,6 +87,18 @@ def test_stream_clean_equals_batch(spark, scratch):
     _same(got, cleaning.clean_trips(raw))
 
 
+def test_distinct_trips_are_stored_without_state(spark, scratch):
+    queries = []
+
+    def sink(*args):
+        queries.append(st_trips.write_distinct_trips(*args))
+        return queries[-1]
+
+    got, raw = _run_batches(spark, scratch, st_trips.canonical_trips, sink, lambda df: df)
+    _same(got, cleaning.dedup_trips(raw))
+    assert all(not progress["stateOperators"] for query in queries for progress in query.recentProgress)
+
+
 def test_stream_monthly_totals_equal_batch(spark, scratch):
     lookup = load_emission_factors(factor_frame(spark, [("yellow_taxi", "380")]))
     got, raw = _run_batches(
