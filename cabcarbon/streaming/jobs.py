@@ -81,7 +81,7 @@ def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream trips through cleaning and exact-factor enrichment into the partitioned enriched table."""
     root = run_dir(spark, "stream-enrich")
-    enriched = st.enriched_trip_stream(_raw(spark, data_dir), _factors(spark, data_dir))
+    enriched = _enriched(spark, data_dir, root)
     st.write_enriched_table(enriched, f"{root}/enriched", f"{root}/_checkpoint").awaitTermination()
     return read_enriched(spark, f"{root}/enriched").drop("month_start")
 
