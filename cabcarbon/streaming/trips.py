@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cabcarbon.config import DEFAULT_FLEETS, DEFAULT_PERIOD, DEFAULT_RULES, CleaningRules, FleetSpec, Period
 from cabcarbon.functions.numeric import canonical_double, exact_kg
@@ -241,23 +241,30 @@ def row_check_stream(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 
 
 def trip_copy_stream(raw: DataFrame) -> DataFrame:
-    """Running copies per distinct trip; in update mode each batch emits the trips it touched."""
-    return canonical_trips(raw).groupBy(*FLEET_TRIP_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    """Every copy of every trip, in canonical columns, for :func:`write_repeated_trips`."""
+    return canonical_trips(raw)
 
 
-def _record_repeated_trips(path: str):
+def _record_repeated_trips(path: str, seen: str):
     def record(batch: DataFrame, batch_id: int) -> None:
-        # A batch that runs again replaces its own folder. A trip touched by several
+        # A batch that runs again replaces its own folders. A trip touched by several
         # batches is listed by each, and counted once when the table is read.
-        repeated = batch.where(F.col("copies") > 1).select(*FLEET_TRIP_KEY)
+        spark, own = batch.sparkSession, f"{seen}/batch={batch_id}"
+        schema = StructType([*CLEAN_SCHEMA.fields, StructField("batch", LongType())])
+        stored = spark.read.schema(schema).parquet(seen).where(F.col("batch") < batch_id) if path_exists(spark, seen) else None
+        _copies_and_known(batch, stored).write.mode("overwrite").parquet(own)
+        repeated = spark.read.parquet(own).where("known or copies > 1").select(*FLEET_TRIP_KEY)
         repeated.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return record
 
 
 def write_repeated_trips(copies: DataFrame, path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Record every trip the moment it has a second copy, whichever batches the copies came in."""
-    writer = copies.writeStream.outputMode("update").foreachBatch(_record_repeated_trips(path))
+    """Record every trip the moment it has a second copy, whichever batches the copies came in.
+
+    The trips seen so far are kept in a table beside the checkpoint's own files.
+    """
+    writer = copies.writeStream.foreachBatch(_record_repeated_trips(path, f"{checkpoint}/trips"))
     return _start(writer, checkpoint, available_now)
 
 
