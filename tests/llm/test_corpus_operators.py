@@ -115,6 +115,14 @@ def test_near_duplicates_match_all_pairs(spark, documents, texts, monkeypatch):
     assert group_near_duplicates(spark.createDataFrame([], EMPTY)).count() == 0
 
 
+def test_documents_that_share_a_passage_only_are_not_compared(spark, monkeypatch):
+    # The order of shingles does not know the passage as common, as in a corpus with very many of them.
+    monkeypatch.setattr(near_duplicates, "COMMON_SHINGLES", 0)
+    rows = [(i, f"{prose(99, 10)} {prose(i, 160)}") for i in range(8)] + [(20, prose(20, 160)), (21, prose(20, 158))]
+    firsts = near_duplicates.signatures(spark.createDataFrame(rows, EMPTY)).withColumnRenamed("first", "keys")
+    assert sorted(r.doc_id for r in near_duplicates.with_enough_matches(firsts).collect()) == [20, 21]
+
+
 def test_repeated_passages_match_all_windows(spark, documents, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "HOT_REGIONS", 1)
     monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 500)
