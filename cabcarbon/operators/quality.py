@@ -6,7 +6,7 @@ passengers, zero miles, more than 100 miles, and more than 86,400 whole-second
 boundaries from pickup to dropoff.  A NULL never counts as a violation.
 
 All checks come from one aggregation: trips are first grouped by their full
-key (one shuffle, partial aggregation on the map side), and each rule is then
+key (partial aggregation before the shuffle), and each rule is then
 counted over the groups, weighting by the number of copies where rows count.
 """
 
@@ -50,8 +50,12 @@ def trip_checks(
     """``cab_color, check, violations, passed``: five rows per fleet.
 
     ``passed`` is true on all five rows of a fleet exactly when its five counts are 0.
+
+    A part of a stored table can hold many millions of trips, hardly any of
+    them equal, and grouping keeps them all in the task's memory.  So they are
+    spread evenly over tasks of a bounded size first.
     """
-    groups = trip_groups(trips.select(*FLEET_TRIP_KEY))
+    groups = trip_groups(trips.select(*FLEET_TRIP_KEY).hint("rebalance"))
     miles = F.col("trip_distance")
     counts = groups.groupBy("cab_color").agg(
         F.count_if(F.col("copies") > 1).alias("duplicates_remaining"),

@@ -40,6 +40,16 @@ def test_hot_trip_collapses_and_is_counted(spark):
     assert clean_trips(raw).count() == distinct
 
 
+def test_trip_checks_group_trips_in_tasks_of_bounded_size(spark):
+    n = 3_000
+    checked = quality.trip_checks(_trips(spark, n))
+    found = {(r.cab_color, r.check): r.violations for r in checked.collect()}
+    assert found["yellow", "duplicates_remaining"] == 1 and sum(found.values()) == 1
+    # The plan reads from the result down to the trips, which are spread before they are grouped for the first time.
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("RebalancePartitions")
+
+
 def _rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
