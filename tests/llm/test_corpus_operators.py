@@ -123,6 +123,16 @@ def test_documents_that_share_a_passage_only_are_not_compared(spark, monkeypatch
     assert sorted(r.doc_id for r in near_duplicates.with_enough_matches(firsts).collect()) == [20, 21]
 
 
+def test_most_near_copies_are_found_without_counting_their_matches(spark):
+    # Made-up texts: 40 that are alone, and 40 with a copy that lacks the last words.
+    rows = [(i, prose(i, 160)) for i in range(80)] + [(100 + i, prose(i, 156)) for i in range(40)]
+    firsts = near_duplicates.signatures(spark.createDataFrame(rows, EMPTY)).withColumnRenamed("first", "keys")
+    copied = {*range(40), *range(100, 140)}
+    found = {r.doc_id for r in near_duplicates.with_equal_ends(firsts).collect()}
+    assert found <= copied and len(found) > 40
+    assert {r.doc_id for r in near_duplicates.with_enough_matches(firsts).collect()} == copied
+
+
 def test_repeated_passages_match_all_windows(spark, documents, texts, monkeypatch):
     monkeypatch.setattr(repeated_passages, "HOT_REGIONS", 1)
     monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 500)
