@@ -77,6 +77,15 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
     return raw.where(valid_trip(rules)).select(*CLEAN_COLUMNS).distinct()
 
 
+def clean_stored_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`clean_trips` for a stored table, whose parts can hold many millions of trips each.
+
+    Hardly any trips are equal, so grouping a part keeps nearly all of them in
+    the task's memory.  They are spread evenly over tasks of a bounded size first.
+    """
+    return clean_trips(raw.hint("rebalance"), rules)
+
+
 def filter_period(df: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Rows picked up within the period.
 

@@ -135,7 +135,7 @@ def clean(
 ) -> CleanResult:
     """Store distinct valid trips; count raw and clean rows; run the five checks on the stored table."""
     raw = warehouse.read_raw(spark)
-    write_clean(cleaning.clean_trips(raw, rules), warehouse.clean)
+    write_clean(cleaning.clean_stored_trips(raw, rules), warehouse.clean)
     stored = warehouse.read_clean(spark).drop("month_start")
     raw_rows, clean_rows = _fleet_counts(spark, raw, fleets), _fleet_counts(spark, stored, fleets)
     counts = spark.createDataFrame(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cabcarbon.operators import quality
+from cabcarbon.operators import cleaning, quality
 from cabcarbon.operators.cleaning import clean_trips, dedup_trips
 from cabcarbon.operators.joins import join_dimension
 from cabcarbon.schema import RAW_COLUMNS
@@ -50,6 +50,15 @@ def test_trip_checks_group_trips_in_tasks_of_bounded_size(spark):
     assert plan.rindex("Aggregate") < plan.rindex("RebalancePartitions")
 
 
+def test_stored_trips_are_cleaned_in_tasks_of_bounded_size(spark):
+    raw = _trips(spark, 3_000)
+    cleaned = cleaning.clean_stored_trips(raw)
+    assert _rows(cleaned) == _rows(clean_trips(raw))
+    # Rules and columns are applied first, then trips are spread, then grouped.
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("RebalancePartitions") < plan.rindex("Filter")
+
+
 def _rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
